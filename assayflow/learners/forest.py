@@ -33,7 +33,8 @@ class ForestParams:
 
 def bootstrap_draws(seed: int, row_key: Column, tree: Column) -> Column:
     """Poisson(1) draw count of a row for a tree, from a seeded 64-bit hash."""
-    u = (F.xxhash64(F.lit(seed), F.lit("bootstrap"), row_key, tree) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    h = F.xxhash64(F.lit(seed), F.lit("bootstrap"), row_key, tree)
+    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
     expr = F.lit(len(POISSON1_CDF))
     for k in reversed(range(len(POISSON1_CDF))):
         expr = F.when(u < F.lit(POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
