@@ -432,6 +432,7 @@ def fit_two_stage(
     params: dict | None = None,
     descriptor_names: list[str] | None = None,
     seed: int = SEED,
+    feature_source: str = "panel",
 ) -> TwoStageFit:
     """Fit Stage A on training ligands and Stage B on training rows' residuals.
 
@@ -490,7 +491,7 @@ def fit_two_stage(
         "medians": medians, "kept_a": kept_a, "kept_b": kept_b,
         "kept_a_names": [descriptor_names[i] for i in kept_a], "kept_b_names": [b_names[i] for i in kept_b],
         "scaler_a": scaler_a, "scaler_b": None, "model_a": model_a, "model_b": None,
-        "test_share": TEST_SHARE, "seed": seed,
+        "test_share": TEST_SHARE, "seed": seed, "feature_source": feature_source,
     }
     fitted = TwoStageFit(meta)
 

@@ -10,7 +10,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.functions.text import normalize_sequence
 from assayflow.operators import twostage
 from assayflow.plans.assay_tables import assays
 from assayflow.session import scratch_path
@@ -27,13 +26,24 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_table(spark, data_dir)
 
 
-def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare, fit both stages with ``learner`` on the molecule panel, and
-    write test predictions, the run report and the model under ``out_dir``."""
+def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source: str) -> DataFrame:
+    """Ligand descriptors in long form: the molecule panel, or the external table."""
+    if source == "external":
+        return twostage.external_descriptors(read_table(spark, data_dir, "ligand_descriptor_values"))
+    return twostage.panel_descriptors(rows)
+
+
+def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None,
+                    feature_source: str = "panel") -> DataFrame:
+    """Prepare, fit both stages with ``learner`` on the molecule panel (or the
+    external descriptors), and write test predictions, the run report and the
+    model under ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, f"two_stage_{learner}")
     prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared")
-    features = twostage.write_table(twostage.panel_descriptors(prepared), f"{out_dir}/ligand_descriptors")
-    fitted = twostage.fit_two_stage(prepared, features, learner)
+    features = twostage.write_table(
+        ligand_features(spark, data_dir, prepared, feature_source), f"{out_dir}/ligand_descriptors"
+    )
+    fitted = twostage.fit_two_stage(prepared, features, learner, feature_source=feature_source)
     scored = twostage.write_table(fitted.transform(prepared, features), f"{out_dir}/scored")
     report = twostage.run_report(fitted, scored)
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
@@ -69,7 +79,7 @@ def _external_fit(spark: SparkSession, data_dir: str, learner: str, name: str):
     prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared")
     values = read_table(spark, data_dir, "ligand_descriptor_values")
     features = twostage.write_table(twostage.external_descriptors(values), f"{out_dir}/ligand_descriptors")
-    return prepared, features, twostage.fit_two_stage(prepared, features, learner)
+    return prepared, features, twostage.fit_two_stage(prepared, features, learner, feature_source="external")
 
 
 def stage_a_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +112,7 @@ def score_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "scored")
     rows = twostage.prepare_training_set(assays(spark, data_dir)).drop("split")
     rows = twostage.write_table(rows, f"{out_dir}/rows")
-    features = twostage.panel_descriptors(rows)
+    features = ligand_features(spark, data_dir, rows, fitted.meta.get("feature_source", "panel"))
     scored = fitted.transform(rows, features).select(*twostage.PREDICTION_COLUMNS)
     return twostage.write_table(scored, f"{out_dir}/predictions")
 
-
-def sequence_of(col: str = "ActiveSiteSeq"):
-    return normalize_sequence(col)
