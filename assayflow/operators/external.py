@@ -124,9 +124,10 @@ def descriptor_coverage(molecules: DataFrame, descriptor_values: DataFrame) -> D
 
 def upsert_descriptor_values(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Merge rows into a current table by (stripped SMILES, descriptor): the latest
-    computed_at wins. Re-applying the same input changes nothing."""
+    computed_at wins, equal latest ones fall to the largest value (NULL last).
+    Re-applying the same input changes nothing."""
     incoming = updates.select(strip_unicode("SMILES").alias("SMILES"), "descriptor", "value", "computed_at")
     union = incoming if current is None else current.unionByName(incoming)
     return union.groupBy("SMILES", "descriptor").agg(
-        F.max_by(F.struct("value", "computed_at"), "computed_at").alias("r")
+        F.max_by(F.struct("value", "computed_at"), F.struct("computed_at", "value")).alias("r")
     ).select("SMILES", "descriptor", "r.value", "r.computed_at")

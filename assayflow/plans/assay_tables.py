@@ -162,3 +162,41 @@ def molecular_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalised_sequences(df: DataFrame) -> DataFrame:
     return df.select(normalize_sequence("site_sequence").alias("sequence")).distinct()
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return. The whitespace class matches Java's Unicode \s: ASCII
+# whitespace, U+0085 and the Unicode separators (\pZ).
+_EDGE = r"'^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$'"
+_CLEAN = (
+    f"CASE WHEN lower(regexp_replace(ligand_smiles, {_EDGE}, '', 'g')) IN ('', 'nan', 'none', 'null') THEN NULL "
+    f"ELSE regexp_replace(ligand_smiles, {_EDGE}, '', 'g') END"
+)
+
+CLEAN_SMILES_TEXT_SQL = f"SELECT measurement_id, {_CLEAN} AS smiles_clean FROM assays"
+
+COMPLETE_MEASUREMENTS_SQL = f"""
+SELECT measurement_id, ligand_smiles, site_sequence, binding_affinity FROM (
+  SELECT measurement_id, {_CLEAN} AS ligand_smiles, site_sequence, binding_affinity FROM assays
+) WHERE ligand_smiles IS NOT NULL AND site_sequence IS NOT NULL
+  AND (isfinite(binding_affinity) OR isinf(binding_affinity))
+"""
+
+DEDUPLICATE_MEASUREMENTS_SQL = """
+SELECT DISTINCT ON (measurement_id)
+  measurement_id, ligand_smiles, site_sequence, binding_affinity, source_file, measured_at, loaded_at
+FROM assays
+"""
+
+LOAD_ASSAYS_SQL = """
+SELECT measurement_id, ligand_smiles, site_sequence, binding_affinity, source_file, measured_at, loaded_at FROM assays
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH once AS (SELECT DISTINCT ON (measurement_id) measured_at, loaded_at FROM assays)
+SELECT CAST(date_trunc('month', measured_at) AS DATE) AS month,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(measured_at) > 7 * 86400000000) AS n_late,
+       CAST(floor(max(epoch_us(loaded_at) - epoch_us(measured_at)) / 3600000000) AS BIGINT) AS max_lag_hours
+FROM once GROUP BY 1
+"""

@@ -108,3 +108,57 @@ def patience_stop_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_learner_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.resolve_learner_settings(read_table(spark, data_dir, "learner_settings"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return. "Not NaN" is written isfinite(x) OR isinf(x): DuckDB's
+# isnan() misses some NaN bit patterns that Parquet files carry.
+MEAN_ABS_ATTRIBUTION_SQL = """
+WITH a AS (SELECT DISTINCT sample_id, feature, value FROM attributions),
+     n AS (SELECT count(DISTINCT sample_id) AS n FROM a)
+SELECT feature, sum(abs(value)) / (SELECT n FROM n) AS mean_abs_shap FROM a GROUP BY feature
+"""
+
+POSITION_IMPORTANCE_SQL = f"""
+WITH m AS ({MEAN_ABS_ATTRIBUTION_SQL})
+SELECT CAST(regexp_extract(feature, '^prot_pos(\\d+)_', 1) AS INTEGER) AS position,
+       sum(mean_abs_shap) AS mean_abs_shap_sum, avg(mean_abs_shap) AS mean_abs_shap_mean
+FROM m WHERE regexp_matches(feature, '^prot_pos\\d+_') GROUP BY 1
+"""
+
+IMPORTANCE_RANKINGS_SQL = f"""
+WITH m AS ({MEAN_ABS_ATTRIBUTION_SQL}),
+l AS (
+  SELECT 'all' AS list, feature, mean_abs_shap FROM m
+  UNION ALL
+  SELECT CASE WHEN starts_with(feature, 'prot_') THEN 'protein' ELSE 'ligand' END, feature, mean_abs_shap FROM m
+),
+r AS (
+  SELECT list, CAST(row_number() OVER (PARTITION BY list ORDER BY mean_abs_shap DESC, feature COLLATE "C" ASC) AS INTEGER)
+         AS rank, feature, mean_abs_shap FROM l
+)
+SELECT list, rank, feature, mean_abs_shap FROM r
+UNION ALL
+SELECT 'top', rank, feature, mean_abs_shap FROM r WHERE list = 'all' AND rank <= 20
+"""
+
+REGRESSION_METRICS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM member_predictions),
+ok AS (SELECT * FROM p WHERE isfinite(y_pred) OR isinf(y_pred)),
+miss AS (SELECT model, split, count(*) AS n_missing FROM p WHERE NOT coalesce(isfinite(y_pred) OR isinf(y_pred), FALSE) GROUP BY 1, 2),
+agg AS (
+  SELECT model, split, count(*) AS n, sum((y_test - y_pred) ^ 2) AS sse,
+         var_pop(y_test) * count(*) AS sst, avg(abs(y_test - y_pred)) AS mae
+  FROM ok GROUP BY 1, 2
+)
+SELECT agg.model, agg.split, agg.n, coalesce(miss.n_missing, 0) AS n_missing,
+       CASE WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sse / sst END AS R2,
+       sqrt(sse / n) AS RMSE, mae AS MAE
+FROM agg LEFT JOIN miss USING (model, split)
+"""
+
+LIGAND_LEAKAGE_CHECK_SQL = """
+WITH p AS (SELECT DISTINCT * FROM member_predictions WHERE LigandID IS NOT NULL)
+SELECT LigandID, count(DISTINCT split) AS n_splits, count(*) AS n_rows
+FROM p GROUP BY LigandID HAVING count(DISTINCT split) > 1
+"""
