@@ -226,12 +226,25 @@ def _fit_task(kind: str, params: dict):
     return run
 
 
-def fit_units(units: DataFrame, kind: str, params: dict, width: int) -> dict:
-    """Fit one learner on a unit table inside one task, after a size check."""
+def fit_units(units: DataFrame, kind: str, params: dict, width: int, n_features: int | None = None) -> dict:
+    """Fit one learner on a unit table.
+
+    A table of at most ``LOCAL_FIT_MAX_CELLS`` cells (units x width, counted
+    first) is fitted inside one task; a larger one grows its trees from
+    Spark-aggregated histograms, level by level.
+    """
     n = units.count()
+    n_features = width if n_features is None else n_features
     if n * max(width, 1) > LOCAL_FIT_MAX_CELLS:
+        from assayflow.learners.spark_trees import fit_boosted_spark, fit_forest_spark
+
+        if kind == "boosted":
+            return fit_boosted_spark(units, n_features, BoostParams(**params))
+        if kind == "forest":
+            return fit_forest_spark(units, n_features, ForestParams(**params))
         raise ValueError(
-            f"unit table of {n} rows x {width} features exceeds LOCAL_FIT_MAX_CELLS={LOCAL_FIT_MAX_CELLS}"
+            f"unit table of {n} rows x {width} features exceeds LOCAL_FIT_MAX_CELLS={LOCAL_FIT_MAX_CELLS} "
+            "and the neural learner has no distributed path"
         )
     ship_package(units.sparkSession)
     out = units.coalesce(1).mapInArrow(_fit_task(kind, params), "model string").collect()
@@ -479,7 +492,7 @@ def fit_two_stage(
     elif kind == "forest":
         fp = ForestParams(**params)
         units_a = forest_units(a_rows, F.col("LigandID"), "LigandID", "y", fp)
-        model_a = fit_units(units_a, kind, params, len(kept_a) * fp.n_trees)
+        model_a = fit_units(units_a, kind, params, len(kept_a) * fp.n_trees, len(kept_a))
         diagnostics["oob_a"] = oob_r2(a_rows, F.col("LigandID"), "LigandID", "y", model_a)
     else:
         roles = splits.prefix_split(a_rows.select("LigandID"), ["LigandID"], 5, 0.85, seed, "mlp_a")
@@ -514,7 +527,7 @@ def fit_two_stage(
         fp = ForestParams(**params)
         rk = F.concat_ws(" ", "ligand_smiles", "site_sequence")
         units_b = forest_units(b_rows, rk, "sequence", "r", fp)
-        model_b = fit_units(units_b, kind, params, len(kept_b) * fp.n_trees)
+        model_b = fit_units(units_b, kind, params, len(kept_b) * fp.n_trees, len(kept_b))
         diagnostics["oob_b"] = oob_r2(b_rows, rk, "sequence", "r", model_b)
     else:
         scaler_b = scaler(b_rows)
