@@ -162,3 +162,31 @@ WITH p AS (SELECT DISTINCT * FROM member_predictions WHERE LigandID IS NOT NULL)
 SELECT LigandID, count(DISTINCT split) AS n_splits, count(*) AS n_rows
 FROM p GROUP BY LigandID HAVING count(DISTINCT split) > 1
 """
+
+_SCORE = r"regexp_replace(mean_abs_shap, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g')"
+
+LOAD_IMPORTANCE_SQL = rf"""
+SELECT file_name, feature, CAST({_SCORE} AS DOUBLE) AS mean_abs_shap
+FROM importance_scores
+WHERE feature IS NOT NULL
+  AND regexp_full_match({_SCORE}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+SPLIT_IMPORTANCE_FAMILIES_SQL = f"""
+WITH k AS ({LOAD_IMPORTANCE_SQL}),
+f AS (SELECT *, CASE WHEN starts_with(feature, 'prot_') THEN 'protein' ELSE 'ligand' END AS family FROM k)
+SELECT file_name, family,
+       CAST(row_number() OVER (PARTITION BY file_name, family ORDER BY mean_abs_shap DESC, feature COLLATE "C")
+            AS INTEGER) AS rank,
+       feature, mean_abs_shap
+FROM f
+"""
+
+TOP_DESCRIPTORS_SQL = f"""
+WITH k AS ({LOAD_IMPORTANCE_SQL}),
+r AS (SELECT file_name, feature,
+             CAST(row_number() OVER (PARTITION BY file_name ORDER BY mean_abs_shap DESC, feature COLLATE "C")
+                  AS INTEGER) AS rank
+      FROM k)
+SELECT file_name, rank, feature FROM r WHERE rank <= 20
+"""
