@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from assayflow.sources.tables import ASSAYS
 
 REQUIRED_ASSAY_COLUMNS = ("ligand_smiles", "site_sequence", "binding_affinity")
+# Cell texts that mean "no value" in CSV exports, compared in lower case.
+NA_TOKENS = ("", "na", "n/a", "null", "none", "#n/a")
 _INDEX_COLUMN = re.compile(r"^(Unnamed.*|_c\d+|file_row_index)$")
 
 
@@ -58,7 +60,9 @@ def load_assays(source: DataFrame) -> DataFrame:
     declared = {f.name: f.dataType for f in ASSAYS.fields}
     for c in df.columns:
         if c in declared and df.schema[c].dataType != declared[c]:
-            typed.append(F.col(c).cast(declared[c]).alias(c))
+            text = F.col(c).cast("string")
+            missing = F.lower(F.trim(text)).isin(*NA_TOKENS)
+            typed.append(F.when(missing, F.lit(None)).otherwise(text.try_cast(declared[c])).cast(declared[c]).alias(c))
         else:
             typed.append(F.col(c))
     return df.select(*typed)
