@@ -1,9 +1,9 @@
 """Per-spelling molecule graph from SMILES text.
 
 This is the small per-row helper behind the molecule jobs: it turns one SMILES
-string into atoms and bonds, checks grammar, valence and the alternating
-(Kekule) bond assignment of aromatic rings, and derives an identity key by
-colour refinement. It is pure Python on one short string; Spark applies it to
+string into atoms and bonds and checks grammar, valence and the alternating
+(Kekule) bond assignment of aromatic rings. It is pure Python on one short
+string; Spark applies it to
 the distinct spellings of a table in Arrow batches (``operators.molecules``),
 and every table-level computation happens in Spark.
 """
@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import re
 
-import xxhash
-
 # Element symbols of the periodic table, in order of atomic number.
 ELEMENTS = (
     "H He Li Be B C N O F Ne Na Mg Al Si P S Cl Ar K Ca Sc Ti V Cr Mn Fe Co Ni Cu Zn Ga Ge As Se Br Kr "
@@ -315,10 +313,6 @@ def hydrogens(atoms, kekule) -> list[int]:
     return out
 
 
-def _h64(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text)
-
-
 def smallest_rings(n: int, bonds, in_ring) -> list[int]:
     """Size of the smallest cycle through each atom (0 outside rings)."""
     adj = _adjacency(n, bonds)
@@ -348,60 +342,36 @@ def smallest_rings(n: int, bonds, in_ring) -> list[int]:
     return best
 
 
-def identity_key(atoms, h_counts, bonds, in_ring=None) -> str:
-    """Key of the molecule graph by colour refinement (Weisfeiler-Leman).
-
-    Atom colours start from element, charge, isotope, hydrogen count, degree,
-    smallest ring size and stereo mark; bond orders are left out so aromatic
-    and alternating spellings agree. Colours are refined with the sorted colours of neighbours until the
-    number of colours stops growing; the key hashes the sorted final colours.
-    It depends only on the graph, never on other molecules.
-    """
-    n = len(atoms)
-    adj = _adjacency(n, bonds)
-    ring = smallest_rings(n, bonds, ring_bonds(n, bonds) if in_ring is None else in_ring)
-    labels = [
-        _h64(f"{a['element']}|{a['charge']}|{a['isotope']}|{h}|{len(adj[i])}|{ring[i]}|{a['chiral']}")
-        for i, (a, h) in enumerate(zip(atoms, h_counts))
-    ]
-    count = len(set(labels))
-    while True:
-        nxt = [_h64(f"{labels[i]}:{','.join(map(str, sorted(labels[j] for j in adj[i])))}") for i in range(n)]
-        ncount = len(set(nxt))
-        labels = nxt
-        if ncount <= count:
-            break
-        count = ncount
-    return "LIG" + xxhash.xxh3_128_hexdigest(",".join(map(str, sorted(labels))) + f"#{n}")
-
-
 def describe(text: str) -> dict:
     """Everything the molecule jobs need about one spelling.
 
-    Returns ``valid``, ``reason``, ``ligand_key``, ``n_components`` and the atom
-    and bond rows (atom rows in written order; bonds with atom_a < atom_b).
+    Returns ``valid``, ``reason``, ``n_components`` and the atom and bond rows
+    (atom rows in written order, with the smallest ring through each atom and
+    its stereo mark; bonds with atom_a < atom_b). Molecule identity is computed
+    from these rows by ``operators.molecules.ligand_identity``.
     """
     try:
         atoms, bonds = build_graph(text)
         kek = kekulize(atoms, bonds)
         hs = hydrogens(atoms, kek)
     except InvalidSmiles as exc:
-        return {"valid": False, "reason": str(exc), "ligand_key": None, "n_components": None,
-                "atoms": None, "bonds": None}
+        return {"valid": False, "reason": str(exc), "n_components": None, "atoms": None, "bonds": None}
     n = len(atoms)
     in_ring = ring_bonds(n, bonds)
+    ring = smallest_rings(n, bonds, in_ring)
     degree = [0] * n
     for a, b in bonds:
         degree[a] += 1
         degree[b] += 1
     atom_rows = [
         {"atom_index": i, "element": a["element"], "aromatic": a["aromatic"], "charge": a["charge"],
-         "isotope": a["isotope"], "h_count": hs[i], "degree": degree[i]}
+         "isotope": a["isotope"], "h_count": hs[i], "degree": degree[i], "ring_size": ring[i],
+         "chiral": a["chiral"]}
         for i, a in enumerate(atoms)
     ]
     bond_rows = [
         {"atom_a": a, "atom_b": b, "order": o, "kekule_order": kek[(a, b)], "in_ring": (a, b) in in_ring}
         for (a, b), o in sorted(bonds.items())
     ]
-    return {"valid": True, "reason": None, "ligand_key": identity_key(atoms, hs, bonds, in_ring),
-            "n_components": components(n, bonds), "atoms": atom_rows, "bonds": bond_rows}
+    return {"valid": True, "reason": None, "n_components": components(n, bonds), "atoms": atom_rows,
+            "bonds": bond_rows}

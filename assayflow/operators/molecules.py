@@ -26,6 +26,8 @@ ATOM_TYPE = T.StructType([
     T.StructField("isotope", T.IntegerType()),
     T.StructField("h_count", T.IntegerType()),
     T.StructField("degree", T.IntegerType()),
+    T.StructField("ring_size", T.IntegerType()),
+    T.StructField("chiral", T.StringType()),
 ])
 BOND_TYPE = T.StructType([
     T.StructField("atom_a", T.IntegerType()),
@@ -38,7 +40,6 @@ SPELLING_SCHEMA = T.StructType([
     T.StructField("smiles", T.StringType()),
     T.StructField("valid", T.BooleanType()),
     T.StructField("reason", T.StringType()),
-    T.StructField("LigandID", T.StringType()),
     T.StructField("n_components", T.IntegerType()),
     T.StructField("atoms", T.ArrayType(ATOM_TYPE)),
     T.StructField("bonds", T.ArrayType(BOND_TYPE)),
@@ -46,14 +47,15 @@ SPELLING_SCHEMA = T.StructType([
 
 _ARROW_ATOM = pa.struct([
     ("atom_index", pa.int32()), ("element", pa.string()), ("aromatic", pa.bool_()), ("charge", pa.int32()),
-    ("isotope", pa.int32()), ("h_count", pa.int32()), ("degree", pa.int32()),
+    ("isotope", pa.int32()), ("h_count", pa.int32()), ("degree", pa.int32()), ("ring_size", pa.int32()),
+    ("chiral", pa.string()),
 ])
 _ARROW_BOND = pa.struct([
     ("atom_a", pa.int32()), ("atom_b", pa.int32()), ("order", pa.float64()),
     ("kekule_order", pa.float64()), ("in_ring", pa.bool_()),
 ])
 _ARROW_SCHEMA = pa.schema([
-    ("smiles", pa.string()), ("valid", pa.bool_()), ("reason", pa.string()), ("LigandID", pa.string()),
+    ("smiles", pa.string()), ("valid", pa.bool_()), ("reason", pa.string()),
     ("n_components", pa.int32()), ("atoms", pa.list_(_ARROW_ATOM)), ("bonds", pa.list_(_ARROW_BOND)),
 ])
 
@@ -66,7 +68,7 @@ def _describe_batches(batches):
         for s in batch.column(0).to_pylist():
             d = describe(s)
             rows.append({
-                "smiles": s, "valid": d["valid"], "reason": d["reason"], "LigandID": d["ligand_key"],
+                "smiles": s, "valid": d["valid"], "reason": d["reason"],
                 "n_components": d["n_components"], "atoms": d["atoms"], "bonds": d["bonds"],
             })
         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
@@ -74,7 +76,7 @@ def _describe_batches(batches):
 
 def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFrame:
     """One row per distinct non-null spelling of ``column``: validity, reason,
-    LigandID (NULL when invalid), components, atoms and bonds."""
+    components, atoms and bonds."""
     ship_package(df.sparkSession)
     distinct = df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
     return distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA)
@@ -90,7 +92,7 @@ def atoms(spellings: DataFrame) -> DataFrame:
     return (
         spellings.where("valid")
         .select("smiles", F.explode("atoms").alias("a"))
-        .select("smiles", "a.*")
+        .select("smiles", "a.atom_index", "a.element", "a.aromatic", "a.charge", "a.isotope", "a.h_count", "a.degree")
     )
 
 
@@ -111,8 +113,56 @@ def rejected_spellings(spellings: DataFrame) -> DataFrame:
 
 
 def ligand_identity(spellings: DataFrame) -> DataFrame:
-    """smiles -> LigandID for the valid spellings."""
-    return spellings.where("valid").select("smiles", "LigandID")
+    """smiles -> LigandID for the valid spellings, by colour refinement.
+
+    Round 0 labels every atom by element, charge, isotope, hydrogens, heavy
+    degree, smallest ring and stereo mark; bond orders are left out so aromatic
+    and alternating spellings agree. Each round hashes an atom's label with the
+    sorted labels of its neighbours. A molecule is final in the first round
+    whose number of distinct labels does not grow (at most one round more than
+    it has atoms); its key hashes the sorted final labels and the atom count, so
+    it depends only on the molecule, never on the batch or the partitioning.
+
+    Molecules are independent, so the rounds run inside one projection over
+    each molecule's atom and bond arrays with Spark's higher-order functions:
+    no shuffle and no Python.
+    """
+    valid = spellings.where("valid")
+    initial = F.transform(
+        "atoms",
+        lambda a: F.xxhash64(
+            F.lit("atom"), a["element"], a["charge"], F.coalesce(a["isotope"], F.lit(-1)), a["h_count"],
+            a["degree"], a["ring_size"], a["chiral"],
+        ),
+    )
+    neighbours = F.transform(
+        "atoms",
+        lambda a: F.concat(
+            F.transform(F.filter("bonds", lambda b: b["atom_a"] == a["atom_index"]), lambda b: b["atom_b"]),
+            F.transform(F.filter("bonds", lambda b: b["atom_b"] == a["atom_index"]), lambda b: b["atom_a"]),
+        ),
+    )
+    graph = valid.select("smiles", initial.alias("labels0"), neighbours.alias("nbrs"))
+
+    def refine(labels):
+        return F.transform(
+            labels,
+            lambda label, i: F.xxhash64(
+                label, F.sort_array(F.transform(F.element_at("nbrs", i + 1), lambda j: F.element_at(labels, j + 1)))
+            ),
+        )
+
+    def step(state, _):
+        distinct = F.size(F.array_distinct(state["labels"]))
+        stable = F.struct(state["labels"].alias("labels"), state["k"].alias("k"), F.lit(True).alias("stop"))
+        grown = F.struct(refine(state["labels"]).alias("labels"), distinct.alias("k"), F.lit(False).alias("stop"))
+        return F.when(state["stop"], state).when(distinct <= state["k"], stable).otherwise(grown)
+
+    start = F.struct(F.col("labels0").alias("labels"), F.lit(-1).alias("k"), F.lit(False).alias("stop"))
+    final = F.aggregate(F.sequence(F.lit(0), F.size("labels0")), start, step)["labels"]
+    text = F.concat_ws(",", F.transform(F.sort_array(final), lambda v: v.cast("string")))
+    key = F.sha2(F.concat(text, F.lit("#"), F.size("labels0").cast("string")), 256)
+    return graph.select("smiles", F.concat(F.lit("LIG"), F.substring(key, 1, 32)).alias("LigandID"))
 
 
 def usable_rows(assays: DataFrame) -> DataFrame:
