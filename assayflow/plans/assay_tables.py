@@ -200,3 +200,15 @@ SELECT CAST(date_trunc('month', measured_at) AS DATE) AS month,
        CAST(floor(max(epoch_us(loaded_at) - epoch_us(measured_at)) / 3600000000) AS BIGINT) AS max_lag_hours
 FROM once GROUP BY 1
 """
+
+
+def control_compound_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly quality-control chart of the control compound on the reference sequence."""
+    u = usable(spark, data_dir)
+    return analytics.control_compound_trend(u, replicates.reference_value(replicates.collapse(u)))
+
+
+def sequence_variant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active-site variant with its substitutions and how widely it was measured."""
+    c = collapsed(spark, data_dir)
+    return analytics.sequence_variant_catalog(c, replicates.reference_value(c))
