@@ -110,3 +110,31 @@ def fit_mlp(x_fit, y_fit, x_val, y_val, params: MLPParams) -> dict:
 def predict_mlp(model: dict, x: np.ndarray) -> np.ndarray:
     weights = [np.asarray(w, dtype=np.float64) for w in model["weights"]]
     return forward(weights, x)
+
+
+def local_epoch(weights, m, v, step, x, y, params: MLPParams, seed: int):
+    """One epoch of Adam over local rows from the given state; returns the new
+    state and the number of steps taken."""
+    rng = np.random.default_rng(seed)
+    weights = [w.copy() for w in weights]
+    m = [a.copy() for a in m]
+    v = [a.copy() for a in v]
+    b1, b2, eps = 0.9, 0.999, 1e-8
+    order = rng.permutation(x.shape[0])
+    taken = 0
+    for start in range(0, order.size, params.batch_size):
+        idx = order[start:start + params.batch_size]
+        grads = _grads(weights, x[idx], y[idx], params.alpha)
+        taken += 1
+        t = step + taken
+        for i, g in enumerate(grads):
+            m[i] = b1 * m[i] + (1 - b1) * g
+            v[i] = b2 * v[i] + (1 - b2) * g * g
+            weights[i] = weights[i] - params.learning_rate * (m[i] / (1 - b1 ** t)) / (np.sqrt(v[i] / (1 - b2 ** t)) + eps)
+    return weights, m, v, taken
+
+
+def initial_state(n_in: int, params: MLPParams):
+    rng = np.random.default_rng(params.seed)
+    weights = _init(n_in, params.hidden, rng)
+    return weights, [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]

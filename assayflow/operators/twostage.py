@@ -230,22 +230,21 @@ def fit_units(units: DataFrame, kind: str, params: dict, width: int, n_features:
     """Fit one learner on a unit table.
 
     A table of at most ``LOCAL_FIT_MAX_CELLS`` cells (units x width, counted
-    first) is fitted inside one task; a larger one grows its trees from
-    Spark-aggregated histograms, level by level.
+    first) is fitted inside one task; for a larger one, trees grow from
+    Spark-aggregated histograms level by level and the neural learner trains
+    data-parallel with per-epoch weight averaging.
     """
     n = units.count()
     n_features = width if n_features is None else n_features
     if n * max(width, 1) > LOCAL_FIT_MAX_CELLS:
+        from assayflow.learners.spark_mlp import fit_mlp_spark
         from assayflow.learners.spark_trees import fit_boosted_spark, fit_forest_spark
 
         if kind == "boosted":
             return fit_boosted_spark(units, n_features, BoostParams(**params))
         if kind == "forest":
             return fit_forest_spark(units, n_features, ForestParams(**params))
-        raise ValueError(
-            f"unit table of {n} rows x {width} features exceeds LOCAL_FIT_MAX_CELLS={LOCAL_FIT_MAX_CELLS} "
-            "and the neural learner has no distributed path"
-        )
+        return fit_mlp_spark(units, n_features, MLPParams(**params))
     ship_package(units.sparkSession)
     out = units.coalesce(1).mapInArrow(_fit_task(kind, params), "model string").collect()
     return json.loads(out[0]["model"])

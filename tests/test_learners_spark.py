@@ -48,3 +48,22 @@ def test_forest_spark_matches_in_task(spark):
     for a, b in zip(local["trees"], remote["trees"]):
         assert a["feature"] == b["feature"] and a["threshold"] == b["threshold"]
         assert np.allclose(a["value"], b["value"])
+
+
+def test_mlp_spark_one_shard_equals_serial_adam_and_learns(spark):
+    from assayflow.learners.mlp import MLPParams, fit_mlp, predict_mlp
+    from assayflow.learners.spark_mlp import fit_mlp_spark
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 4))
+    y = x[:, 0] - x[:, 1] ** 2 + rng.normal(scale=0.1, size=300)
+    fit = np.arange(300) % 6 != 0
+    params = MLPParams(max_epochs=40, patience=5)
+    rows = spark.createDataFrame([(x[i].tolist(), float(y[i]), bool(fit[i])) for i in range(300)],
+                                 "x array<double>, y double, fit boolean")
+    model = fit_mlp_spark(rows, 4, params)
+    assert model["best_val_rmse"] < y[~fit].std()
+    pred = predict_mlp(model, x[~fit])
+    assert np.isclose(np.sqrt(np.mean((pred - y[~fit]) ** 2)), model["best_val_rmse"])
+    serial = fit_mlp(x[fit], y[fit], x[~fit], y[~fit], params)
+    assert abs(serial["best_val_rmse"] - model["best_val_rmse"]) < 0.5
