@@ -347,7 +347,8 @@ def describe(text: str) -> dict:
 
     Returns ``valid``, ``reason``, ``n_components`` and the atom and bond rows
     (atom rows in written order, with the smallest ring through each atom and
-    its stereo mark; bonds with atom_a < atom_b). Molecule identity is computed
+    its stereo mark; bonds with atom_a < atom_b; each atom's neighbours as
+    ``adjacency``). Molecule identity is computed
     from these rows by ``operators.molecules.ligand_identity``.
     """
     try:
@@ -355,7 +356,8 @@ def describe(text: str) -> dict:
         kek = kekulize(atoms, bonds)
         hs = hydrogens(atoms, kek)
     except InvalidSmiles as exc:
-        return {"valid": False, "reason": str(exc), "n_components": None, "atoms": None, "bonds": None}
+        return {"valid": False, "reason": str(exc), "n_components": None, "atoms": None, "bonds": None,
+                "adjacency": None}
     n = len(atoms)
     in_ring = ring_bonds(n, bonds)
     ring = smallest_rings(n, bonds, in_ring)
@@ -374,4 +376,4 @@ def describe(text: str) -> dict:
         for (a, b), o in sorted(bonds.items())
     ]
     return {"valid": True, "reason": None, "n_components": components(n, bonds), "atoms": atom_rows,
-            "bonds": bond_rows}
+            "bonds": bond_rows, "adjacency": [sorted(x) for x in _adjacency(n, bonds)]}

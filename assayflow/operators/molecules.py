@@ -43,6 +43,7 @@ SPELLING_SCHEMA = T.StructType([
     T.StructField("n_components", T.IntegerType()),
     T.StructField("atoms", T.ArrayType(ATOM_TYPE)),
     T.StructField("bonds", T.ArrayType(BOND_TYPE)),
+    T.StructField("adjacency", T.ArrayType(T.ArrayType(T.IntegerType()))),
 ])
 
 _ARROW_ATOM = pa.struct([
@@ -57,6 +58,7 @@ _ARROW_BOND = pa.struct([
 _ARROW_SCHEMA = pa.schema([
     ("smiles", pa.string()), ("valid", pa.bool_()), ("reason", pa.string()),
     ("n_components", pa.int32()), ("atoms", pa.list_(_ARROW_ATOM)), ("bonds", pa.list_(_ARROW_BOND)),
+    ("adjacency", pa.list_(pa.list_(pa.int32()))),
 ])
 
 
@@ -70,6 +72,7 @@ def _describe_batches(batches):
             rows.append({
                 "smiles": s, "valid": d["valid"], "reason": d["reason"],
                 "n_components": d["n_components"], "atoms": d["atoms"], "bonds": d["bonds"],
+                "adjacency": d["adjacency"],
             })
         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
@@ -77,8 +80,16 @@ def _describe_batches(batches):
 def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFrame:
     """One row per distinct non-null spelling of ``column``: validity, reason,
     components, atoms and bonds."""
-    ship_package(df.sparkSession)
-    distinct = df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
+    spark = df.sparkSession
+    ship_package(spark)
+    # Parsing is CPU work per spelling: spread the distinct spellings over at
+    # least as many partitions as there are cores (a number-keyed repartition
+    # is not coalesced away by AQE).
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    distinct = (
+        df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
+        .repartition(parts, "smiles")
+    )
     return distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA)
 
 
@@ -135,14 +146,7 @@ def ligand_identity(spellings: DataFrame) -> DataFrame:
             a["degree"], a["ring_size"], a["chiral"],
         ),
     )
-    neighbours = F.transform(
-        "atoms",
-        lambda a: F.concat(
-            F.transform(F.filter("bonds", lambda b: b["atom_a"] == a["atom_index"]), lambda b: b["atom_b"]),
-            F.transform(F.filter("bonds", lambda b: b["atom_b"] == a["atom_index"]), lambda b: b["atom_a"]),
-        ),
-    )
-    graph = valid.select("smiles", initial.alias("labels0"), neighbours.alias("nbrs"))
+    graph = valid.select("smiles", initial.alias("labels0"), F.col("adjacency").alias("nbrs"))
 
     def refine(labels):
         return F.transform(
