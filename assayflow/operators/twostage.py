@@ -324,10 +324,10 @@ def oob_r2(rows: DataFrame, row_key: Column, unit_col: str, target: str, model:
         F.sequence(F.lit(0), F.lit(n_trees - 1)),
         lambda t: bootstrap_draws(seed, F.col("_rk"), t) == 0,
     )
-    scored = keyed.select(
+    scored = keyed.select("_y", "tree_pred", missed.alias("_missed")).select(
         "_y",
-        F.size(missed).alias("_k"),
-        F.aggregate(missed, F.lit(0.0), lambda acc, t: acc + F.element_at(F.col("tree_pred"), t + 1)).alias("_s"),
+        F.size("_missed").alias("_k"),
+        F.aggregate("_missed", F.lit(0.0), lambda acc, t: acc + F.element_at(F.col("tree_pred"), t + 1)).alias("_s"),
     ).where(F.col("_k") > 0).select("_y", (F.col("_s") / F.col("_k")).alias("_p"))
     row = scored.agg(*metric_aggs("_y", "_p")).select("_n", *finalize()).first()
     return {"n_scored": int(row["_n"] or 0), "oob_r2": row["R2"]}
