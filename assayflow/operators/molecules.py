@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayflow.operators.cleaning import complete_rows
-from assayflow.session import ship_package
+from assayflow.session import cut_lineage, ship_package
 
 ATOM_TYPE = T.StructType([
     T.StructField("atom_index", T.IntegerType()),
@@ -176,7 +176,9 @@ def usable_rows(assays: DataFrame) -> DataFrame:
     AQE's skew-join handling splits at run time.
     """
     rows = complete_rows(assays)
-    ids = ligand_identity(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles")
+    # The spelling -> molecule table is small and costly (parsing, refinement):
+    # checkpoint it once so every action of a job reuses it.
+    ids = cut_lineage(ligand_identity(describe_spellings(rows))).withColumnRenamed("smiles", "ligand_smiles")
     return rows.join(ids, "ligand_smiles", "inner")
 
 

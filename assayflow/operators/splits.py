@@ -15,19 +15,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.hashing import seeded_hash
+from assayflow.session import cut_lineage
 
 _BUCKET_SHIFT = 48
 
 
-def flag_smallest(keys: DataFrame, key_cols: list[str], k: int, seed: int, salt: str, flag: str) -> DataFrame:
-    """Add boolean ``flag`` to distinct ``keys``: true for the k smallest hashes."""
+def flag_smallest(keys: DataFrame, key_cols: list[str], k, seed: int, salt: str, flag: str) -> DataFrame:
+    """Add boolean ``flag`` to distinct ``keys``: true for the k smallest hashes.
+
+    ``k`` is a number, or a function of the number of keys (counted from the
+    bucket histogram, so the keys are read once more only to find the boundary).
+    The hashed keys are checkpointed first, so the histogram, the boundary and
+    the final projection read them from storage instead of recomputing them.
+    """
     h = seeded_hash(seed, salt, *key_cols)
     key = F.struct(*[F.col(c) for c in key_cols])
-    hashed = keys.select(*key_cols, h.alias("_h"), F.shiftright(h, _BUCKET_SHIFT).alias("_b"))
-    if k <= 0:
-        return hashed.select(*key_cols, F.lit(False).alias(flag))
+    hashed = cut_lineage(keys.select(*key_cols, h.alias("_h"), F.shiftright(h, _BUCKET_SHIFT).alias("_b")))
     counts = sorted((r["_b"], r["n"]) for r in hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
     total = sum(n for _, n in counts)
+    k = k(total) if callable(k) else k
+    if k <= 0:
+        return hashed.select(*key_cols, F.lit(False).alias(flag))
     if k >= total:
         return hashed.select(*key_cols, F.lit(True).alias(flag))
     seen = 0
@@ -53,12 +61,15 @@ def flag_smallest(keys: DataFrame, key_cols: list[str], k: int, seed: int, salt:
     return hashed.select(*key_cols, selected.alias(flag))
 
 
+def share_of(share: float):
+    """k = ceil(share x n), robust to float noise."""
+    return lambda n: math.ceil(round(share * n, 9))
+
+
 def group_split(collapsed: DataFrame, share: float = 0.10, seed: int = 42, group: str = "LigandID") -> DataFrame:
     """Hold out exactly ceil(share * molecules) whole molecules as 'test'."""
     groups = collapsed.select(group).distinct()
-    n = groups.count()
-    k = math.ceil(round(share * n, 9))
-    flagged = flag_smallest(groups, [group], k, seed, "group_split", "_test")
+    flagged = flag_smallest(groups, [group], share_of(share), seed, "group_split", "_test")
     return collapsed.join(flagged, group).withColumn(
         "split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))
     ).drop("_test")
@@ -68,11 +79,9 @@ def stage_validation_split(train: DataFrame, share: float = 0.15, seed: int = 42
     """Roles for boosted learners: ceil(share*n) molecules valid in Stage A,
     ceil(share*m) collapsed rows valid in Stage B (regardless of molecule)."""
     mols = train.select("LigandID").distinct()
-    k_a = math.ceil(round(share * mols.count(), 9))
-    a = flag_smallest(mols, ["LigandID"], k_a, seed, "stage_a_valid", "_va")
+    a = flag_smallest(mols, ["LigandID"], share_of(share), seed, "stage_a_valid", "_va")
     rows = train.select("ligand_smiles", "site_sequence")
-    k_b = math.ceil(round(share * rows.count(), 9))
-    b = flag_smallest(rows, ["ligand_smiles", "site_sequence"], k_b, seed, "stage_b_valid", "_vb")
+    b = flag_smallest(rows, ["ligand_smiles", "site_sequence"], share_of(share), seed, "stage_b_valid", "_vb")
 
     def role(c: str) -> Column:
         return F.when(F.col(c), F.lit("valid")).otherwise(F.lit("fit"))
@@ -87,10 +96,13 @@ def stage_validation_split(train: DataFrame, share: float = 0.15, seed: int = 42
 
 def prefix_split(keys: DataFrame, key_cols: list[str], min_fit: int, share: float, seed: int, salt: str) -> DataFrame:
     """The first int(max(min_fit, share*n)) keys of a seeded shuffle are 'fit', the rest 'valid'."""
-    n = keys.count()
-    n_fit = int(max(min_fit, share * n))
-    if n - n_fit <= 0:
-        raise ValueError(f"validation set would be empty: {n} rows, {n_fit} to fit")
+
+    def n_fit(n: int) -> int:
+        k = int(max(min_fit, share * n))
+        if n - k <= 0:
+            raise ValueError(f"validation set would be empty: {n} rows, {k} to fit")
+        return k
+
     flagged = flag_smallest(keys, key_cols, n_fit, seed, salt, "_fit")
     return flagged.withColumn("role", F.when(F.col("_fit"), F.lit("fit")).otherwise(F.lit("valid"))).drop("_fit")
 

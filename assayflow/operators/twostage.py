@@ -484,8 +484,8 @@ def fit_two_stage(
         scaler_a = scaler(a_rows)
         a_rows = a_rows.withColumn("x", standardized("x", *scaler_a))
     if kind == "boosted":
-        a_valid = splits.flag_smallest(a_rows.select("LigandID"), ["LigandID"],
-                                       math.ceil(round(VALID_SHARE * a_rows.count(), 9)), seed, "stage_a_valid", "_valid")
+        a_valid = splits.flag_smallest(a_rows.select("LigandID"), ["LigandID"], splits.share_of(VALID_SHARE), seed,
+                                       "stage_a_valid", "_valid")
         units_a = boosted_units(a_rows.join(a_valid, "LigandID"), "LigandID", "y", "_valid")
         model_a = fit_units(units_a, kind, params, len(kept_a))
     elif kind == "forest":
@@ -518,8 +518,8 @@ def fit_two_stage(
     )
     if kind == "boosted":
         keys = b_rows.select("ligand_smiles", "site_sequence")
-        b_valid = splits.flag_smallest(keys, ["ligand_smiles", "site_sequence"],
-                                       math.ceil(round(VALID_SHARE * keys.count(), 9)), seed, "stage_b_valid", "_valid")
+        b_valid = splits.flag_smallest(keys, ["ligand_smiles", "site_sequence"], splits.share_of(VALID_SHARE), seed,
+                                       "stage_b_valid", "_valid")
         units_b = boosted_units(b_rows.join(b_valid, ["ligand_smiles", "site_sequence"]), "sequence", "r", "_valid")
         model_b = fit_units(units_b, kind, params, len(kept_b))
     elif kind == "forest":
