@@ -79,7 +79,7 @@ def _describe_batches(batches):
 
 def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFrame:
     """One row per distinct non-null spelling of ``column``: validity, reason,
-    components, atoms and bonds."""
+    components, atoms, bonds and each atom's neighbours (checkpointed)."""
     spark = df.sparkSession
     ship_package(spark)
     # Parsing is CPU work per spelling: spread the distinct spellings over at
@@ -90,7 +90,9 @@ def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFram
         df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
         .repartition(parts, "smiles")
     )
-    return distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA)
+    # Atom, bond, descriptor and identity jobs each read this table several
+    # times; checkpointing it runs the parser once per spelling.
+    return cut_lineage(distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA))
 
 
 def spelling_table(assays: DataFrame) -> DataFrame:
