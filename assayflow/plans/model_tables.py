@@ -190,3 +190,60 @@ r AS (SELECT file_name, feature,
       FROM k)
 SELECT file_name, rank, feature FROM r WHERE rank <= 20
 """
+
+_USABLE = "(isfinite(y_pred) OR isinf(y_pred))"
+
+ALIGN_MEMBER_PREDICTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM member_predictions)
+SELECT row_id, any_value(split) AS split, any_value(y_test) AS y_test,
+       max(y_pred) FILTER (WHERE model = 'catboost') AS catboost,
+       max(y_pred) FILTER (WHERE model = 'lgbm') AS lgbm,
+       max(y_pred) FILTER (WHERE model = 'mlp') AS mlp,
+       max(y_pred) FILTER (WHERE model = 'random_forest') AS random_forest,
+       max(y_pred) FILTER (WHERE model = 'xgb') AS xgb,
+       CAST(count(*) FILTER (WHERE model IN ('catboost', 'lgbm', 'mlp', 'random_forest', 'xgb') AND {_USABLE})
+            AS INTEGER) AS n_models
+FROM p GROUP BY row_id
+"""
+
+METRICS_BY_SEQUENCE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM member_predictions)
+SELECT model, ActiveSiteSeq, count(*) AS n, sqrt(avg((y_test - y_pred) ^ 2)) AS RMSE,
+       avg(abs(y_test - y_pred)) AS MAE, avg(y_pred - y_test) AS bias
+FROM p WHERE split = 'test' AND ActiveSiteSeq IS NOT NULL AND {_USABLE}
+GROUP BY model, ActiveSiteSeq
+"""
+
+RUN_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM member_predictions),
+t AS (SELECT * FROM p WHERE split = 'test' AND {_USABLE}),
+a AS (
+  SELECT model, count(*) AS n, sum((y_test - y_pred) ^ 2) AS sse, var_pop(y_test) * count(*) AS sst,
+         avg(abs(y_test - y_pred)) AS mae, count(LigandID) AS kl, count(ActiveSiteSeq) AS ks,
+         count(DISTINCT LigandID) AS nl, count(DISTINCT ActiveSiteSeq) AS ns
+  FROM t GROUP BY model
+)
+SELECT model,
+       CASE WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sse / sst END AS R2,
+       sqrt(sse / n) AS RMSE, mae AS MAE, n AS n_rows,
+       CASE WHEN kl > 0 THEN nl END AS n_unique_ligands, CASE WHEN ks > 0 THEN ns END AS n_unique_sequences
+FROM a
+"""
+
+BLEND_PREDICTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM member_predictions WHERE model IN ('xgb', 'lgbm', 'catboost', 'mlp') AND {_USABLE})
+SELECT row_id, any_value(split) AS split, any_value(y_test) AS y_test, sum(0.25 * y_pred) / 1.0 AS y_blend
+FROM p GROUP BY row_id HAVING count(DISTINCT model) = 4
+"""
+
+BUILD_UNIFORM_ENSEMBLE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM member_predictions),
+t AS (SELECT * FROM p WHERE split = 'test' AND model IN ('xgb', 'lgbm', 'catboost', 'mlp') AND {_USABLE}),
+a AS (
+  SELECT model, count(*) AS n, sum((y_test - y_pred) ^ 2) AS sse,
+         sum((y_test - (SELECT avg(y_test) FROM t t2 WHERE t2.model = t.model)) ^ 2) AS sst,
+         avg(abs(y_test - y_pred)) AS mae
+  FROM t GROUP BY model
+)
+SELECT model, 0.25 AS weight, 1 - sse / sst AS R2, sqrt(sse / n) AS RMSE, mae AS MAE, n AS n_rows FROM a
+"""
