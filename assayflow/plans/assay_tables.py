@@ -212,3 +212,58 @@ def sequence_variant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active-site variant with its substitutions and how widely it was measured."""
     c = collapsed(spark, data_dir)
     return analytics.sequence_variant_catalog(c, replicates.reference_value(c))
+
+# Reference SQL for jobs keyed by molecule. Besides the tables, these read a
+# view ligand_ids(smiles, LigandID) of valid cleaned spellings and their
+# molecule keys, so they state the aggregation, not the molecule parsing.
+_USABLE = f"""
+  WITH c AS (
+    SELECT measurement_id, {_CLEAN} AS ligand_smiles, site_sequence, binding_affinity, source_file, measured_at
+    FROM assays
+  )
+  SELECT c.*, i.LigandID FROM c JOIN ligand_ids i ON i.smiles = c.ligand_smiles
+  WHERE c.site_sequence IS NOT NULL AND (isfinite(c.binding_affinity) OR isinf(c.binding_affinity))
+"""
+_COLLAPSED = f"""
+  SELECT ligand_smiles, site_sequence, any_value(LigandID) AS LigandID, avg(binding_affinity) AS binding_affinity,
+         count(*) AS n_replicates
+  FROM ({_USABLE}) GROUP BY ligand_smiles, site_sequence
+"""
+
+COLLAPSE_REPLICATES_SQL = f"SELECT ligand_smiles, site_sequence, binding_affinity, n_replicates FROM ({_COLLAPSED})"
+
+DATASET_PROFILE_SQL = f"""
+SELECT 'rows' AS stage, count(*) AS n_rows, count(DISTINCT LigandID) AS n_ligands,
+       count(DISTINCT site_sequence) AS n_sequences FROM ({_USABLE})
+UNION ALL
+SELECT 'collapsed', count(*), count(DISTINCT LigandID), count(DISTINCT site_sequence) FROM ({_COLLAPSED})
+"""
+
+REFERENCE_SEQUENCE_SQL = rf"""
+SELECT site_sequence AS ref_seq,
+       upper(regexp_replace(site_sequence, '^[\t\n\x0B\f\r\x{{85}}\pZ]+|[\t\n\x0B\f\r\x{{85}}\pZ]+$', '', 'g'))
+         AS ref_seq_normalised,
+       count(*) AS n_rows
+FROM ({_COLLAPSED}) GROUP BY site_sequence ORDER BY n_rows DESC, site_sequence COLLATE "C" LIMIT 1
+"""
+
+LIGAND_MEANS_SQL = f"""
+SELECT min(ligand_smiles COLLATE "C") AS spelling, avg(binding_affinity) AS mean_affinity, count(*) AS n_collapsed,
+       count(DISTINCT ligand_smiles) AS n_spellings
+FROM ({_COLLAPSED}) GROUP BY LigandID
+"""
+
+REPLICATE_AGREEMENT_SQL = f"""
+SELECT ligand_smiles, site_sequence, count(*) AS n_replicates, avg(binding_affinity) AS mean,
+       stddev_pop(binding_affinity) AS std_pop, max(binding_affinity) - min(binding_affinity) AS spread
+FROM ({_USABLE}) WHERE isfinite(binding_affinity)
+GROUP BY ligand_smiles, site_sequence HAVING count(*) >= 2
+"""
+
+EXPORT_BATCH_DRIFT_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (measurement_id) * FROM ({_USABLE}) WHERE isfinite(binding_affinity)),
+m AS (SELECT LigandID, avg(binding_affinity) AS mol_mean FROM u GROUP BY LigandID)
+SELECT source_file, count(*) AS n_rows, avg(binding_affinity - mol_mean) AS mean_offset,
+       min(measured_at) AS first_measured, max(measured_at) AS last_measured
+FROM u JOIN m USING (LigandID) GROUP BY source_file
+"""

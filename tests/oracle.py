@@ -13,13 +13,16 @@ TABLES = (
 )
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, views: dict | None = None) -> pd.DataFrame:
+    """Run SQL over the tables of ``data_dir`` and extra Parquet ``views`` (name -> folder)."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, folder in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     return con.execute(sql).df()
 
 
@@ -50,11 +53,11 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same(spark_df, data_dir: str, sql: str) -> None:
+def assert_same(spark_df, data_dir: str, sql: str, views: dict | None = None) -> None:
     """Same columns, same row count and the same rows in any order (floats to
     about six significant digits, since summation order differs)."""
     got = spark_df.toPandas()
-    want = duck(data_dir, sql)
+    want = duck(data_dir, sql, views)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))
