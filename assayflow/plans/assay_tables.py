@@ -267,3 +267,23 @@ SELECT source_file, count(*) AS n_rows, avg(binding_affinity - mol_mean) AS mean
        min(measured_at) AS first_measured, max(measured_at) AS last_measured
 FROM u JOIN m USING (LigandID) GROUP BY source_file
 """
+
+_NORM_SEQ = r"upper(regexp_replace(site_sequence, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g'))"
+_REFERENCE = f"(SELECT ref_seq_normalised FROM ({REFERENCE_SEQUENCE_SQL}))"
+
+POSITION_EFFECT_SLICE_SQL = f"""
+WITH f AS (SELECT LigandID, {_NORM_SEQ} AS seq, binding_affinity FROM ({_COLLAPSED}) WHERE isfinite(binding_affinity)),
+m AS (SELECT LigandID, avg(binding_affinity) AS mean_affinity FROM f GROUP BY LigandID),
+r AS (SELECT f.seq, f.binding_affinity - m.mean_affinity AS effect FROM f JOIN m USING (LigandID)
+      WHERE f.seq <> {_REFERENCE}),
+d AS (SELECT effect, p FROM r, range(1, length(r.seq) + 1) t(p)
+      WHERE substr(r.seq, p, 1) IS DISTINCT FROM substr({_REFERENCE}, p, 1) OR p > length({_REFERENCE}))
+SELECT CAST(p AS INTEGER) AS position, count(*) AS n_rows, avg(effect) AS mean_effect FROM d GROUP BY p
+"""
+
+LIGAND_SEQUENCE_COVERAGE_SQL = f"""
+SELECT min(ligand_smiles COLLATE "C") AS spelling, count(DISTINCT {_NORM_SEQ}) AS n_sequences,
+       bool_or({_NORM_SEQ} = {_REFERENCE}) AS has_reference,
+       min(binding_affinity) AS min_affinity, max(binding_affinity) AS max_affinity
+FROM ({_COLLAPSED}) GROUP BY LigandID
+"""

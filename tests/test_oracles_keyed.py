@@ -20,6 +20,8 @@ CASES = [
     (assay_tables.ligand_means, assay_tables.LIGAND_MEANS_SQL),
     (assay_tables.replicate_agreement, assay_tables.REPLICATE_AGREEMENT_SQL),
     (assay_tables.export_batch_drift, assay_tables.EXPORT_BATCH_DRIFT_SQL),
+    (assay_tables.position_effect_slice, assay_tables.POSITION_EFFECT_SLICE_SQL),
+    (assay_tables.ligand_sequence_coverage, assay_tables.LIGAND_SEQUENCE_COVERAGE_SQL),
 ]
 
 
