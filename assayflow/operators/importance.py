@@ -84,14 +84,14 @@ def write_rankings(rankings: DataFrame, positions: DataFrame, path: str) -> None
     """One ranked CSV per list, and one for positions when it is not empty."""
     for lst in ("all", "top", "ligand", "protein"):
         (rankings.where(F.col("list") == lst).orderBy("rank").select("feature", "mean_abs_shap")
-         .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/{lst}"))
+         .coalesce(1).write.option("header", True).csv(f"{path}/{lst}"))
     if positions.limit(1).count() > 0:
         (positions.orderBy(F.desc("mean_abs_shap_sum"), "position").coalesce(1)
-         .write.mode("overwrite").option("header", True).csv(f"{path}/positions"))
+         .write.option("header", True).csv(f"{path}/positions"))
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    summary.coalesce(1).write.mode("overwrite").json(path)
+    summary.coalesce(1).write.json(path)
 
 
 def top_descriptors(kept: DataFrame, files: DataFrame, top_n: int = TOP_N) -> DataFrame:

@@ -203,7 +203,7 @@ def quarantined_rows(assays: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
 
 
 def spelling_variants_per_ligand(assays: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def prepare_training_set(assays: DataFrame, share: float = TEST_SHARE, seed: int
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and return it read back (cuts lineage, survives lost executors)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table to a new path and return it read back (cuts lineage,
+    survives lost executors). An existing path is an error, never replaced."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -422,7 +423,7 @@ class TwoStageFit:
 
     # ---- persistence
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(json.dumps(self.meta),)], "model string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(self.meta),)], "model string").coalesce(1).write.text(
             f"{path.rstrip('/')}/model"
         )
 

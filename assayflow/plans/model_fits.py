@@ -18,7 +18,7 @@ from assayflow.sources.tables import read_table
 
 def prepared_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Prepare the assay rows and write them; returns the written table."""
-    path = path or scratch_path(spark, "prepared")
+    path = path or f"{scratch_path(spark, 'prepared')}/table"
     return twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)), path)
 
 
@@ -46,7 +46,7 @@ def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: s
     fitted = twostage.fit_two_stage(prepared, features, learner, feature_source=feature_source)
     scored = twostage.write_table(fitted.transform(prepared, features), f"{out_dir}/scored")
     report = twostage.run_report(fitted, scored)
-    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.text(
         f"{out_dir}/report"
     )
     fitted.save(spark, out_dir)

@@ -12,7 +12,7 @@ from assayflow.operators import twostage
 @pytest.fixture(scope="module")
 def prepared(spark, tiny):
     assays = spark.read.parquet(os.path.join(tiny, "assays.parquet"))
-    out = tempfile.mkdtemp(prefix="prepared-")
+    out = os.path.join(tempfile.mkdtemp(prefix="prepared-"), "table")
     return twostage.write_table(twostage.prepare_training_set(assays), out)
 
 
