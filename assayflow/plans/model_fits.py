@@ -34,7 +34,7 @@ def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source:
 
 
 def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None,
-                    feature_source: str = "panel") -> DataFrame:
+                    feature_source: str = "panel", params: dict | None = None) -> DataFrame:
     """Prepare, fit both stages with ``learner`` on the molecule panel (or the
     external descriptors), and write test predictions, the run report and the
     model under ``out_dir``."""
@@ -43,7 +43,7 @@ def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: s
     features = twostage.write_table(
         ligand_features(spark, data_dir, prepared, feature_source), f"{out_dir}/ligand_descriptors"
     )
-    fitted = twostage.fit_two_stage(prepared, features, learner, feature_source=feature_source)
+    fitted = twostage.fit_two_stage(prepared, features, learner, params=params, feature_source=feature_source)
     scored = twostage.write_table(fitted.transform(prepared, features), f"{out_dir}/scored")
     report = twostage.run_report(fitted, scored)
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.text(
@@ -116,3 +116,19 @@ def score_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     scored = fitted.transform(rows, features).select(*twostage.PREDICTION_COLUMNS)
     return twostage.write_table(scored, f"{out_dir}/predictions")
 
+
+
+def train_from_tuning_file(spark: SparkSession, data_dir: str, file_name: str, out_dir: str | None = None) -> DataFrame:
+    """Train the two-stage model a tuning file describes (its learner, rounds,
+    patience and mapped parameters; built-in defaults when the file is broken)."""
+    from assayflow.operators.tuning import trainer_params
+    from assayflow.sources.settings import resolve_learner_settings
+
+    resolved = resolve_learner_settings(read_table(spark, data_dir, "learner_settings")).where(
+        F.col("file_name") == file_name
+    ).collect()
+    if not resolved:
+        raise ValueError(f"no tuning file named {file_name!r}")
+    r = resolved[0]
+    learner, params = trainer_params(r["learner"], r["n_rounds"], r["patience"], r["params_json"])
+    return train_two_stage(spark, data_dir, learner, out_dir, params=params)
