@@ -25,6 +25,12 @@ def local_session(cores: int = 8, app: str = "assayflow") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Stream de-duplication keeps one key per measurement: keep that state
+        # in RocksDB (on local disk, checkpointed) rather than on the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
