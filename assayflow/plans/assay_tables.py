@@ -287,3 +287,39 @@ SELECT min(ligand_smiles COLLATE "C") AS spelling, count(DISTINCT {_NORM_SEQ}) A
        min(binding_affinity) AS min_affinity, max(binding_affinity) AS max_affinity
 FROM ({_COLLAPSED}) GROUP BY LigandID
 """
+
+_COMPLETE = f"""
+  SELECT measurement_id, {_CLEAN} AS ligand_smiles, site_sequence, binding_affinity FROM assays
+"""
+
+QUARANTINE_INVALID_SMILES_SQL = f"""
+SELECT ligand_smiles AS smiles, count(*) AS n_rows
+FROM ({_COMPLETE}) c
+WHERE ligand_smiles IS NOT NULL AND site_sequence IS NOT NULL
+  AND (isfinite(binding_affinity) OR isinf(binding_affinity))
+  AND ligand_smiles NOT IN (SELECT smiles FROM ligand_ids)
+GROUP BY ligand_smiles
+"""
+
+SPELLING_VARIANTS_PER_LIGAND_SQL = f"""
+SELECT min(ligand_smiles COLLATE "C") AS spelling, count(DISTINCT ligand_smiles) AS n_spellings, count(*) AS n_rows,
+       list_sort(list_distinct(list(ligand_smiles))) AS spellings
+FROM ({_USABLE}) GROUP BY LigandID
+"""
+
+MUTATION_EFFECT_MATRIX_SQL = f"""
+WITH f AS (SELECT LigandID, {_NORM_SEQ} AS seq, binding_affinity FROM ({_COLLAPSED}) WHERE isfinite(binding_affinity)),
+per AS (SELECT LigandID, seq, avg(binding_affinity) AS aff FROM f GROUP BY LigandID, seq),
+ref AS (SELECT LigandID, aff AS ref_aff FROM per WHERE seq = {_REFERENCE}),
+diff AS (
+  SELECT s.seq, p AS position, substr({_REFERENCE}, p, 1) AS from_residue, substr(s.seq, p, 1) AS to_residue
+  FROM (SELECT DISTINCT seq FROM per WHERE length(seq) = length({_REFERENCE})) s, range(1, length(s.seq) + 1) t(p)
+  WHERE substr(s.seq, p, 1) <> substr({_REFERENCE}, p, 1)
+),
+single AS (SELECT seq, any_value(position) AS position, any_value(from_residue) AS from_residue,
+                  any_value(to_residue) AS to_residue FROM diff GROUP BY seq HAVING count(*) = 1)
+SELECT CAST(position AS INTEGER) AS position, from_residue, to_residue, count(*) AS n_ligands,
+       avg(aff - ref_aff) AS mean_delta
+FROM per JOIN single USING (seq) JOIN ref USING (LigandID)
+GROUP BY position, from_residue, to_residue
+"""

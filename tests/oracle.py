@@ -29,6 +29,10 @@ def duck(data_dir: str, sql: str, views: dict | None = None) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (float, int, str)):
+        values = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(values, list):
+            return tuple(_norm(x) for x in values)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

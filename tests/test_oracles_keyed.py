@@ -22,6 +22,9 @@ CASES = [
     (assay_tables.export_batch_drift, assay_tables.EXPORT_BATCH_DRIFT_SQL),
     (assay_tables.position_effect_slice, assay_tables.POSITION_EFFECT_SLICE_SQL),
     (assay_tables.ligand_sequence_coverage, assay_tables.LIGAND_SEQUENCE_COVERAGE_SQL),
+    (assay_tables.quarantine_invalid_smiles, assay_tables.QUARANTINE_INVALID_SMILES_SQL),
+    (assay_tables.spelling_variants_per_ligand, assay_tables.SPELLING_VARIANTS_PER_LIGAND_SQL),
+    (assay_tables.mutation_effect_matrix, assay_tables.MUTATION_EFFECT_MATRIX_SQL),
 ]
 
 
