@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.text import is_finite, strip_unicode
-from assayflow.operators.molecules import describe_spellings, ligand_identity
-from assayflow.session import cut_lineage
+from assayflow.operators.molecules import describe_spellings, ligand_identity, molecule_keys
 
 # Names of the external service's descriptors start with this prefix.
 XD_PREFIX = "xd_"
@@ -21,7 +20,7 @@ XD_PREFIX = "xd_"
 def keyed_values(values: DataFrame) -> DataFrame:
     """Descriptor rows with stripped SMILES and the LigandID of their molecule."""
     v = values.withColumn("SMILES", strip_unicode("SMILES"))
-    ids = cut_lineage(ligand_identity(describe_spellings(v, "SMILES"))).withColumnRenamed("smiles", "SMILES")
+    ids = molecule_keys(describe_spellings(v, "SMILES")).withColumnRenamed("smiles", "SMILES")
     return v.join(ids, "SMILES")
 
 

@@ -77,6 +77,22 @@ def _describe_batches(batches):
         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
+# Parsed spelling tables and molecule keys of file-backed inputs, per session:
+# many jobs of one session read the same spellings, and parsing and refinement
+# are the costly steps. The key is the session, the semantic hash of the
+# distinct-spelling plan and the list of input files, so new or different files
+# make a new entry.
+_SPELLINGS: dict = {}
+_KEYS: dict = {}
+
+
+def _memo_key(distinct: DataFrame):
+    files = distinct.inputFiles()
+    if not files:
+        return None
+    return distinct.sparkSession.sparkContext.applicationId, distinct.semanticHash(), tuple(sorted(files))
+
+
 def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFrame:
     """One row per distinct non-null spelling of ``column``: validity, reason,
     components, atoms, bonds and each atom's neighbours (checkpointed)."""
@@ -90,9 +106,26 @@ def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFram
         df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
         .repartition(parts, "smiles")
     )
+    key = _memo_key(distinct)
+    if key is not None and key in _SPELLINGS:
+        return _SPELLINGS[key]
     # Atom, bond, descriptor and identity jobs each read this table several
     # times; checkpointing it runs the parser once per spelling.
-    return cut_lineage(distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA))
+    out = cut_lineage(distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA))
+    if key is not None:
+        _SPELLINGS[key] = out
+    return out
+
+
+def molecule_keys(spellings: DataFrame) -> DataFrame:
+    """Checkpointed smiles -> LigandID of a spelling table, kept with it when
+    the table itself is kept."""
+    for key, table in _SPELLINGS.items():
+        if table is spellings:
+            if key not in _KEYS:
+                _KEYS[key] = cut_lineage(ligand_identity(spellings))
+            return _KEYS[key]
+    return cut_lineage(ligand_identity(spellings))
 
 
 def spelling_table(assays: DataFrame) -> DataFrame:
@@ -180,7 +213,7 @@ def usable_rows(assays: DataFrame) -> DataFrame:
     rows = complete_rows(assays)
     # The spelling -> molecule table is small and costly (parsing, refinement):
     # checkpoint it once so every action of a job reuses it.
-    ids = cut_lineage(ligand_identity(describe_spellings(rows))).withColumnRenamed("smiles", "ligand_smiles")
+    ids = molecule_keys(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles")
     return rows.join(ids, "ligand_smiles", "inner")
 
 
