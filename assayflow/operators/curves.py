@@ -7,7 +7,7 @@ epoch, the epochs waited and where the run stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BOOSTER_PATIENCE = {"xgb": 100, "lgbm": 200, "catboost": 100}
@@ -15,6 +15,16 @@ MLP_PATIENCE = 30
 MLP_MIN_DELTA = 1e-6
 
 
+def run_rows(curves: DataFrame) -> DataFrame:
+    """Rows carrying their run's label: a run is one learner and stage, its most
+    frequent (learner, stage) among its rows (ties to the smallest); rows with
+    another label are stray and left out."""
+    labels = curves.groupBy("run_id", "learner", "stage").agg(F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy("run_id").orderBy(F.desc("n"), F.asc("learner"), F.asc("stage"))
+    main = labels.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
+    return curves.join(main.select("run_id", "learner", "stage"), ["run_id", "learner", "stage"], "left_semi")
+
+
 def _epochs(curves: DataFrame) -> DataFrame:
     """One row per (run, epoch): re-logged epochs carry equal values."""
     return curves.dropDuplicates(["run_id", "epoch"])
@@ -62,7 +72,7 @@ def _fold(curves: DataFrame, patience: F.Column, min_delta: float) -> DataFrame:
 
 def early_stopping_point(curves: DataFrame) -> DataFrame:
     """Boosted runs: best round (strictly lower loss replaces), stop round and trees kept."""
-    boosted = curves.where(F.col("learner").isin(*BOOSTER_PATIENCE))
+    boosted = run_rows(curves).where(F.col("learner").isin(*BOOSTER_PATIENCE))
     patience = F.coalesce(*[F.when(F.col("learner") == k, F.lit(v)) for k, v in BOOSTER_PATIENCE.items()])
     out = _fold(boosted, patience, 0.0)
     trees = F.when(F.col("learner") == "lgbm", F.col("best_epoch")).otherwise(F.col("best_epoch") + 1)
@@ -71,5 +81,5 @@ def early_stopping_point(curves: DataFrame) -> DataFrame:
 
 def patience_stop_epoch(curves: DataFrame) -> DataFrame:
     """Neural runs: an epoch improves only if val < best - 1e-6; stop after 30 without."""
-    out = _fold(curves.where(F.col("learner") == "mlp"), F.lit(MLP_PATIENCE), MLP_MIN_DELTA)
+    out = _fold(run_rows(curves).where(F.col("learner") == "mlp"), F.lit(MLP_PATIENCE), MLP_MIN_DELTA)
     return out.select("run_id", "stage", "best_epoch", "best_val_rmse", "stop_epoch", "last_val_rmse")
