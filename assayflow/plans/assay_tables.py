@@ -49,7 +49,10 @@ def quarantine_invalid_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.validate_sequences(usable(spark, data_dir))
+    """The check row of the usable rows' sequences; the job fails when it is not valid."""
+    check = encoding.validate_sequences(usable(spark, data_dir))
+    encoding.require_valid_sequences(check)
+    return check
 
 
 def collapse_replicates(spark: SparkSession, data_dir: str) -> DataFrame:

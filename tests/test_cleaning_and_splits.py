@@ -46,3 +46,17 @@ def test_sample_rows_size_and_repeat(spark):
     assert len(splits.sample_rows(rows, 1000, 42).collect()) == 1000
     assert sorted(map(tuple, s1)) == sorted(map(tuple, s2))
     assert len(splits.sample_rows(rows.limit(10), 400, 42).collect()) == 10
+
+
+def test_sequence_check_fails_on_mixed_lengths(spark):
+    import pytest
+
+    from assayflow.operators import encoding
+
+    # made-up usable rows: one sequence one residue short, one with a stray letter
+    rows = spark.createDataFrame([("ACDE",), ("ACDE",), (" acd ",), ("ACDX",)], "site_sequence string")
+    check = encoding.validate_sequences(rows).first()
+    assert (check["seq_length"], check["n_rows"], check["n_wrong_length"], check["n_bad_letters"]) == (4, 4, 1, 1)
+    with pytest.raises(ValueError):
+        encoding.require_valid_sequences(encoding.validate_sequences(rows))
+    assert encoding.require_valid_sequences(encoding.validate_sequences(rows.where("site_sequence = 'ACDE'"))) == 4
