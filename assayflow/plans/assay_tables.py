@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assayflow.functions.text import normalize_sequence
 from assayflow.operators import analytics, cleaning, encoding, molecules, replicates, splits
 from assayflow.sources import assays as assay_source
+from assayflow.session import scratch_path
 from assayflow.sources.tables import read_table
 
 
@@ -45,7 +46,10 @@ def deduplicate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return molecules.quarantine_invalid_smiles(assays(spark, data_dir))
+    """Invalid spellings with the rows they drop; the rejected rows are written to a quarantine table."""
+    a = assays(spark, data_dir)
+    molecules.write_quarantine(molecules.quarantined_rows(a), f"{scratch_path(spark, 'quarantine')}/rows")
+    return molecules.quarantine_invalid_smiles(a)
 
 
 def validate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,10 @@ def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_molecule_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return molecules.atoms(_spellings(spark, data_dir))
+    """Atom table of the valid spellings; rejected spellings are written separately with their reason."""
+    spellings = _spellings(spark, data_dir)
+    molecules.rejected_spellings(spellings).write.parquet(f"{scratch_path(spark, 'rejected_spellings')}/rows")
+    return molecules.atoms(spellings)
 
 
 def parse_molecule_bonds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,19 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.operators import twostage
+from assayflow.operators import molecules, twostage
 from assayflow.plans.assay_tables import assays
 from assayflow.session import scratch_path
 from assayflow.sources.tables import read_table
 
 
-def prepared_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Prepare the assay rows and write them; returns the written table."""
-    path = path or f"{scratch_path(spark, 'prepared')}/table"
-    return twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)), path)
+def prepared_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Prepare the assay rows and write them to ``folder``/table, with the rows
+    an invalid SMILES removes in ``folder``/quarantine; returns the table."""
+    folder = folder or scratch_path(spark, "prepared")
+    raw = assays(spark, data_dir)
+    molecules.write_quarantine(molecules.quarantined_rows(raw), f"{folder}/quarantine")
+    return twostage.write_table(twostage.prepare_training_set(raw), f"{folder}/table")
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

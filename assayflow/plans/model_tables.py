@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayflow.operators import curves, ensemble, importance, predictions
 from assayflow.sources import importance as importance_source
 from assayflow.sources import settings
+from assayflow.session import scratch_path
 from assayflow.sources.tables import read_table
 
 
@@ -25,7 +26,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions.run_report(_preds(spark, data_dir))
+    """Per-model test report; one JSON document per model is written as well."""
+    report = predictions.run_report(_preds(spark, data_dir))
+    predictions.write_run_reports(report, f"{scratch_path(spark, 'run_reports')}/reports")
+    return report
 
 
 def metrics_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +57,20 @@ def ensemble_gain_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_uniform_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensemble.uniform_ensemble(_preds(spark, data_dir))
+    """Equal weights for the reference members; the ensemble (members, weights) and its report are written."""
+    report = ensemble.uniform_ensemble(_preds(spark, data_dir))
+    members = list(ensemble.REFERENCE_MEMBERS)
+    ensemble.write_ensemble(scratch_path(spark, "uniform_ensemble"), members, [1.0 / len(members)] * len(members), report)
+    return report
 
 
 def build_tuned_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensemble.build_tuned_ensemble(spark, _preds(spark, data_dir))
+    """Weights searched on validation rows, blend of test rows; the weights and the
+    blend's and members' test metrics are written."""
+    models, weights, rows = ensemble.tuned_blend(spark, _preds(spark, data_dir))
+    ensemble.write_ensemble(scratch_path(spark, "tuned_ensemble"), models, weights,
+                            ensemble.blend_report(rows, models, weights))
+    return rows.select("row_id", "y_test", "y_blend")
 
 
 def _attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +82,12 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return importance.importance_rankings(importance.mean_abs_attribution(_attributions(spark, data_dir)))
+    """Ranked lists; one ranked file per list (and positions when any) is written."""
+    mean_abs = importance.mean_abs_attribution(_attributions(spark, data_dir))
+    rankings = importance.importance_rankings(mean_abs)
+    importance.write_rankings(rankings, importance.position_importance(mean_abs),
+                              f"{scratch_path(spark, 'rankings')}/tables")
+    return rankings
 
 
 def position_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +95,11 @@ def position_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row summary; the summary document is written as well."""
     a = _attributions(spark, data_dir)
-    return importance.importance_summary(a, importance.importance_rankings(importance.mean_abs_attribution(a)))
+    summary = importance.importance_summary(a, importance.importance_rankings(importance.mean_abs_attribution(a)))
+    importance.write_summary(summary, f"{scratch_path(spark, 'importance_summary')}/summary")
+    return summary
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
