@@ -40,25 +40,23 @@ def local_session(cores: int = 8, app: str = "assayflow") -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always set. Only where
-    it is unset (a local test session) a fresh private folder is created.
+    Where the setting is missing, a local session gets a fresh private folder; on a
+    cluster that is an error, since executors could not read each other's files.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or getattr(sc, "_assayflow_checkpoints", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="assayflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = sc._assayflow_checkpoints = tempfile.mkdtemp(prefix="assayflow-ckpt-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for tables a job writes."""
-    base = checkpoint_dir(spark)
-    if os.path.isdir(base):
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -71,8 +69,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Where workers already import it (installed on the cluster), nothing is done;
-    otherwise a zip of the package is written to the shared checkpoint folder and
-    added with ``addPyFile``.
+    otherwise the driver zips the package and Spark sends it to them.
     """
     sc = spark.sparkContext
     if getattr(sc, "_assayflow_shipped", False):
@@ -89,10 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     except Exception:
         ok = False
     if not ok:
-        target = scratch_path(spark, "assayflow-code")
-        if not os.path.isdir(target):
-            raise RuntimeError("assayflow is not importable on the executors; install it there")
-        zpath = os.path.join(target, "assayflow.zip")
+        zpath = os.path.join(tempfile.mkdtemp(prefix="assayflow-code-"), "assayflow.zip")
         with zipfile.ZipFile(zpath, "w") as zf:
             for folder, _, files in os.walk(pkg_dir):
                 for f in files:
