@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm import chat, corpus, html_text, language, neighbours, packing, pieces, quality, simhash, toxicity
+from assayflow.llm import chat, corpus, html_text, language, neighbours, packing, pieces, quality, search, simhash, toxicity
 from assayflow.session import ship_package
 from assayflow.sources.tables import read_table
 
@@ -51,6 +51,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the whole text of every twentieth document best."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return search.search(docs, docs.where("doc_id % 20 = 0"), k=10)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
