@@ -21,7 +21,7 @@ from assayflow.llm import corpus
 MARK = "▁"
 #: How far below the lowest piece a character scores that only byte pieces can spell.
 FALLBACK_PENALTY = 10.0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A run of markers with the characters up to the next marker: no piece spans two of these.
 _UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -187,21 +187,23 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary, trie: DoubleArray | None = None):
         self.vocabulary = vocabulary
         self.trie = trie or make_trie(vocabulary)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.spelling = [p.replace(MARK, " ").encode() for p in vocabulary.pieces]
         for value, number in enumerate(vocabulary.byte_ids.tolist()):
             self.spelling[number] = bytes([value])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of whole texts. A text starts with a marker that decoding drops."""
-        split = [self._units(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        split = [self._units(t) for t in texts]
         new = list(dict.fromkeys(u for units in split for u in units if u not in self.known))
         v = self.vocabulary
         spelled = [u.encode("utf-8", "replace") for u in new]
-        self.known.update(zip(new, segment(spelled, self.trie, v.scores, v.byte_ids) if new else []))
-        return [np.concatenate([self.known[u] for u in units]) if units else np.zeros(0, np.int32) for units in split]
+        for start in range(0, len(new), 5000):
+            found = segment(spelled[start:start + 5000], self.trie, v.scores, v.byte_ids)
+            self.known.update(zip(new[start:start + 5000], (ids.tobytes() for ids in found)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in split]
 
     def _units(self, text: str) -> list[str]:
         if not text:
@@ -212,7 +214,7 @@ class Codec:
         units: list[str] = []
         for i, part in enumerate(text.split(MARK)):
             if i:
-                self.known.setdefault("", self.vocabulary.byte_ids[list(MARK.encode())].astype(np.int32))
+                self.known[""] = self.vocabulary.byte_ids[list(MARK.encode())].astype(np.int32).tobytes()
                 units.append("")
             units += _UNITS.findall((MARK if not i else "") + part.replace(" ", MARK))
         return units
@@ -246,7 +248,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         codec = Codec(*shared.value)
         for texts in batches:
             values = [t or "" for t in texts]
-            yield pd.Series([x for i in range(0, len(values), 512) for x in codec.encode(values[i:i + 512])], dtype=object)
+            yield pd.Series([x for i in range(0, len(values), 128) for x in codec.encode(values[i:i + 128])], dtype=object)
 
     return corpus.without(docs, "ids").withColumn("ids", ids("text"))
 

@@ -84,16 +84,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000) -> QualityM
 
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("slots array<int>, counts array<float>")
+    @F.pandas_udf("slots binary, counts binary")
     def hashed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([ngrams(t) for t in texts], columns=["slots", "counts"])
+        return pd.DataFrame([(s.tobytes(), v.tobytes()) for s, v in map(ngrams, texts)], columns=["slots", "counts"])
 
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(small), "doc_id")
         .select("doc_id", "quality", hashed("text").alias("x")).select("doc_id", "quality", "x.*").toPandas()
     )
     order = np.argsort([zlib.crc32(str(i).encode()) for i in rows["doc_id"]], kind="stable")
-    features = [(rows["slots"][i], rows["counts"][i]) for i in order]
+    features = [(np.frombuffer(rows["slots"][i], np.int32), np.frombuffer(rows["counts"][i], np.float32)) for i in order]
     return train(features, rows["quality"].to_numpy(float)[order])
 
 
