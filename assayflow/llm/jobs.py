@@ -30,12 +30,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece ids of all documents, and whether decoding gives back the text."""
+    """SentencePiece ids of all documents, and whether they decode to the text again."""
     vocabulary = pieces.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    encoded = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = pieces.decode(encoded, vocabulary)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_ids"), "exact")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,10 +137,12 @@ def _best(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]
 
 def _first(found: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` best different rows of every query, ties to the smaller id."""
+    if not len(found):
+        return found
     found = found[np.lexsort((found["x"], -found["s"], found["q"]))]
     again = np.r_[False, (found["q"][1:] == found["q"][:-1]) & (found["x"][1:] == found["x"][:-1])]
     found = found[~again]
-    start = np.flatnonzero(np.r_[True, found["q"][1:] != found["q"][:-1]]) if len(found) else np.zeros(0, int)
+    start = np.flatnonzero(np.r_[True, found["q"][1:] != found["q"][:-1]])
     place = np.arange(len(found)) - np.repeat(start, np.diff(np.r_[start, len(found)]))
     return found[place < k]
 

@@ -237,20 +237,24 @@ def make_trie(vocabulary: Vocabulary) -> DoubleArray:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids`` (array of piece ids) to ``docs``; null and empty texts have none.
+    """Add ``ids`` (array of piece ids) and ``exact`` to ``docs``.
 
-    A column of the same name is replaced; repeated rows get equal results.
+    ``exact`` says whether the ids decode to the text again; it is false only for texts with
+    broken surrogates. Null and empty texts have no ids. Columns of the same names are
+    replaced; repeated rows get equal results.
     """
     shared = corpus.broadcast(docs, (vocabulary, make_trie(vocabulary)))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = Codec(*shared.value)
         for texts in batches:
             values = [t or "" for t in texts]
-            yield pd.Series([x for i in range(0, len(values), 128) for x in codec.encode(values[i:i + 128])], dtype=object)
+            found = [x for i in range(0, len(values), 128) for x in codec.encode(values[i:i + 128])]
+            same = [codec.decode(x) == t for x, t in zip(found, values)]
+            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "exact": same})
 
-    return corpus.without(docs, "ids").withColumn("ids", ids("text"))
+    return corpus.without(docs, "ids", "exact", "_found").withColumn("_found", ids("text")).select("*", "_found.*").drop("_found")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
