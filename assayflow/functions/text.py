@@ -42,3 +42,8 @@ def is_number(col: Column | str) -> Column:
 def is_finite(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return is_number(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def utc(col: str) -> Column:
+    """A timestamp whose days and months are those of UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.col(col), F.current_timezone())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.text import clean_smiles, is_number, normalize_sequence
+from assayflow.functions.text import clean_smiles, is_finite, is_number, normalize_sequence
 from assayflow.sources.assays import drop_index_columns
 
 
@@ -33,6 +33,35 @@ def complete_rows(assays: DataFrame) -> DataFrame:
     )
 
 
+# No binding constant is above this on the pKd scale: larger values are
+# concentrations in nM that were typed into the pKd column.
+HIGHEST_PKD = 14.0
+
+
+def repair_nanomolar(assays: DataFrame) -> DataFrame:
+    """Turn affinities typed in nanomolar into pKd (9 - log10 of the value).
+
+    Every row is kept. ``original_affinity`` holds the value as given and
+    ``was_nanomolar`` marks the converted ones; null, NaN, infinite and all values
+    up to ``HIGHEST_PKD`` stay as they are.
+    """
+    given = F.col("binding_affinity")
+    nanomolar = F.coalesce(is_finite("binding_affinity") & (given > HIGHEST_PKD), F.lit(False))
+    return drop_index_columns(assays).select(
+        "*", given.alias("original_affinity"), nanomolar.alias("was_nanomolar")
+    ).withColumn("binding_affinity", F.when(nanomolar, 9 - F.log10(given)).otherwise(given))
+
+
+REPAIR_NANOMOLAR_SQL = """
+SELECT measurement_id, ligand_smiles, site_sequence,
+       CASE WHEN isfinite(binding_affinity) AND binding_affinity > 14 THEN 9 - log10(binding_affinity)
+            ELSE binding_affinity END AS binding_affinity,
+       source_file, measured_at, loaded_at, binding_affinity AS original_affinity,
+       coalesce(isfinite(binding_affinity) AND binding_affinity > 14, false) AS was_nanomolar
+FROM assays
+"""
+
+
 def complete_measurements(assays: DataFrame) -> DataFrame:
     """The complete rows projected to the four modelling columns."""
     return complete_rows(assays).select("measurement_id", "ligand_smiles", "site_sequence", "binding_affinity")

@@ -7,7 +7,7 @@ epoch, the epochs waited and where the run stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BOOSTER_PATIENCE = {"xgb": 100, "lgbm": 200, "catboost": 100}
@@ -15,23 +15,20 @@ MLP_PATIENCE = 30
 MLP_MIN_DELTA = 1e-6
 
 
-def run_rows(curves: DataFrame) -> DataFrame:
-    """Rows carrying their run's label: a run is one learner and stage, its most
-    frequent (learner, stage) among its rows (ties to the smallest); rows with
-    another label are stray and left out."""
-    labels = curves.groupBy("run_id", "learner", "stage").agg(F.count(F.lit(1)).alias("n"))
-    first = Window.partitionBy("run_id").orderBy(F.desc("n"), F.asc("learner"), F.asc("stage"))
-    main = labels.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
-    return curves.join(main.select("run_id", "learner", "stage"), ["run_id", "learner", "stage"], "left_semi")
+RUN = ("run_id", "learner", "stage")
 
 
 def _epochs(curves: DataFrame) -> DataFrame:
-    """One row per (run, epoch): re-logged epochs carry equal values."""
-    return curves.dropDuplicates(["run_id", "epoch"])
+    """One row per (run, epoch): the loss logged last; of several at one time the
+    lowest, NaN only if there is no other (Spark sorts NaN above all numbers)."""
+    last = F.min(F.struct((-F.unix_micros("logged_at")).alias("t"), "val_rmse"))["val_rmse"]
+    return curves.groupBy(*RUN, "epoch").agg(last.alias("val_rmse"))
 
 
-def _fold(curves: DataFrame, patience: F.Column, min_delta: float) -> DataFrame:
-    runs = _epochs(curves).groupBy("run_id", "learner", "stage").agg(
+def _fold(curves: DataFrame, patience: F.Column, min_delta: float, by_epoch: bool) -> DataFrame:
+    """Replay every run. It stops ``patience`` epochs above the best one
+    (``by_epoch``), or after so many logged epochs without a gain."""
+    runs = _epochs(curves).groupBy(*RUN).agg(
         F.array_sort(F.collect_list(F.struct("epoch", "val_rmse"))).alias("curve")
     )
     init = F.struct(
@@ -49,7 +46,8 @@ def _fold(curves: DataFrame, patience: F.Column, min_delta: float) -> DataFrame:
         v = e["val_rmse"]
         improves = v.isNotNull() & ~F.isnan(v) & (v < s["best"] - F.lit(min_delta))
         wait = F.when(improves, F.lit(0)).otherwise(s["wait"] + 1)
-        stops = wait >= patience
+        late = e["epoch"] - s["best_epoch"] >= patience if by_epoch else wait >= patience
+        stops = ~improves & F.coalesce(late, F.lit(False))
         return F.when(done, s).otherwise(F.struct(
             F.when(improves, v).otherwise(s["best"]).alias("best"),
             F.when(improves, e["epoch"]).otherwise(s["best_epoch"]).alias("best_epoch"),
@@ -71,15 +69,21 @@ def _fold(curves: DataFrame, patience: F.Column, min_delta: float) -> DataFrame:
 
 
 def early_stopping_point(curves: DataFrame) -> DataFrame:
-    """Boosted runs: best round (strictly lower loss replaces), stop round and trees kept."""
-    boosted = run_rows(curves).where(F.col("learner").isin(*BOOSTER_PATIENCE))
+    """Boosted runs: best round (strictly lower loss replaces), stop round and trees kept.
+
+    A run is one (run_id, learner, stage)."""
+    boosted = curves.where(F.col("learner").isin(*BOOSTER_PATIENCE))
     patience = F.coalesce(*[F.when(F.col("learner") == k, F.lit(v)) for k, v in BOOSTER_PATIENCE.items()])
-    out = _fold(boosted, patience, 0.0)
+    out = _fold(boosted, patience, 0.0, by_epoch=True)
     trees = F.when(F.col("learner") == "lgbm", F.col("best_epoch")).otherwise(F.col("best_epoch") + 1)
-    return out.select("run_id", "learner", "stage", "best_epoch", "best_val_rmse", "stop_epoch", trees.alias("trees_kept"))
+    return out.select(*RUN, "best_epoch", "best_val_rmse", "stop_epoch", trees.alias("trees_kept"))
 
 
 def patience_stop_epoch(curves: DataFrame) -> DataFrame:
-    """Neural runs: an epoch improves only if val < best - 1e-6; stop after 30 without."""
-    out = _fold(run_rows(curves).where(F.col("learner") == "mlp"), F.lit(MLP_PATIENCE), MLP_MIN_DELTA)
+    """Neural runs: an epoch improves only if val < best - 1e-6; stop after 30 without.
+
+    A run is one run_id with all its rows, named by its most frequent stage."""
+    neural = curves.where(F.col("learner") == "mlp")
+    names = neural.groupBy("run_id").agg(F.mode("stage", True).alias("stage"))
+    out = _fold(neural.drop("stage").join(names, "run_id"), F.lit(MLP_PATIENCE), MLP_MIN_DELTA, by_epoch=False)
     return out.select("run_id", "stage", "best_epoch", "best_val_rmse", "stop_epoch", "last_val_rmse")

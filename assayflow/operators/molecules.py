@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayflow.operators.cleaning import complete_rows
+from assayflow.operators.replicates import collapse
 from assayflow.session import cut_lineage, ship_package
 
 ATOM_TYPE = T.StructType([
@@ -77,22 +78,6 @@ def _describe_batches(batches):
         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
-# Parsed spelling tables and molecule keys of file-backed inputs, per session:
-# many jobs of one session read the same spellings, and parsing and refinement
-# are the costly steps. The key is the session, the semantic hash of the
-# distinct-spelling plan and the list of input files, so new or different files
-# make a new entry.
-_SPELLINGS: dict = {}
-_KEYS: dict = {}
-
-
-def _memo_key(distinct: DataFrame):
-    files = distinct.inputFiles()
-    if not files:
-        return None
-    return distinct.sparkSession.sparkContext.applicationId, distinct.semanticHash(), tuple(sorted(files))
-
-
 def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFrame:
     """One row per distinct non-null spelling of ``column``: validity, reason,
     components, atoms, bonds and each atom's neighbours (checkpointed)."""
@@ -106,28 +91,32 @@ def describe_spellings(df: DataFrame, column: str = "ligand_smiles") -> DataFram
         df.select(F.col(column).alias("smiles")).where(F.col("smiles").isNotNull()).distinct()
         .repartition(parts, "smiles")
     )
-    key = _memo_key(distinct)
-    if key is not None and key in _SPELLINGS:
-        return _SPELLINGS[key]
     # Atom, bond, descriptor and identity jobs each read this table several
     # times; checkpointing it runs the parser once per spelling.
-    out = cut_lineage(distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA))
-    if key is not None:
-        _SPELLINGS[key] = out
-    return out
+    return cut_lineage(distinct.mapInArrow(_describe_batches, SPELLING_SCHEMA))
 
 
 def molecule_keys(spellings: DataFrame) -> DataFrame:
-    """Checkpointed smiles -> LigandID of a spelling table, kept with it when
-    the table itself is kept."""
-    for key, table in _SPELLINGS.items():
-        if table is spellings:
-            if key not in _KEYS:
-                _KEYS[key] = cut_lineage(ligand_identity(spellings))
-            return _KEYS[key]
+    """Checkpointed smiles -> LigandID of a spelling table."""
     return cut_lineage(ligand_identity(spellings))
 
 
+# Tasks that share the rows of one spelling in a join.
+SPELLING_SPREAD = 16
+
+
+def join_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Inner join of measurements with a table of one row per ``ligand_smiles``.
+
+    The control compound is in a tenth of all rows. Every spelling is repeated
+    ``SPELLING_SPREAD`` times and its measurements are dealt over the copies, so no
+    task gets all rows of one spelling.
+    """
+    part = F.pmod(F.xxhash64("measurement_id", "site_sequence"), F.lit(SPELLING_SPREAD)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPELLING_SPREAD - 1)))
+    return rows.withColumn("_part", part).join(spellings.withColumn("_part", copies), ["ligand_smiles", "_part"]).drop("_part")
+
+
 def spelling_table(assays: DataFrame) -> DataFrame:
     """Described spellings of the complete rows of an assay table."""
     return describe_spellings(complete_rows(assays))
@@ -204,35 +193,37 @@ def ligand_identity(spellings: DataFrame) -> DataFrame:
     return graph.select("smiles", F.concat(F.lit("LIG"), F.substring(key, 1, 32)).alias("LigandID"))
 
 
+def _keys_of(rows: DataFrame) -> DataFrame:
+    return molecule_keys(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles")
+
+
 def usable_rows(assays: DataFrame) -> DataFrame:
-    """Complete assay rows whose cleaned SMILES is a valid molecule, with LigandID.
+    """Complete assay rows whose cleaned SMILES is a valid molecule, with LigandID."""
+    rows = complete_rows(assays)
+    return join_spellings(rows, _keys_of(rows))
+
+
+def collapsed_rows(assays: DataFrame) -> DataFrame:
+    """Usable rows with replicates averaged, keyed by LigandID.
 
-    The join key is the spelling; the control compound makes it skewed, which
-    AQE's skew-join handling splits at run time.
+    Replicates are merged before anything is joined, and partly before the first
+    shuffle, so a compound measured in a tenth of all rows costs a row per task.
     """
-    rows = complete_rows(assays)
-    # The spelling -> molecule table is small and costly (parsing, refinement):
-    # checkpoint it once so every action of a job reuses it.
-    ids = molecule_keys(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles")
-    return rows.join(ids, "ligand_smiles", "inner")
+    merged = collapse(complete_rows(assays))
+    return merged.join(_keys_of(merged), "ligand_smiles")
 
 
 def quarantine_invalid_smiles(assays: DataFrame) -> DataFrame:
     """Distinct invalid cleaned SMILES of complete rows with how many rows they drop."""
-    rows = complete_rows(assays)
-    bad = rejected_spellings(describe_spellings(rows)).select(F.col("smiles").alias("ligand_smiles"))
-    return (
-        rows.join(bad, "ligand_smiles", "left_semi")
-        .groupBy(F.col("ligand_smiles").alias("smiles"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    counts = complete_rows(assays).groupBy("ligand_smiles").agg(F.count(F.lit(1)).alias("n_rows"))
+    bad = rejected_spellings(describe_spellings(counts)).select("smiles")
+    return counts.withColumnRenamed("ligand_smiles", "smiles").join(bad, "smiles")
 
 
 def quarantined_rows(assays: DataFrame) -> DataFrame:
     """The complete rows that an invalid SMILES removes, with the reason."""
     rows = complete_rows(assays)
-    bad = rejected_spellings(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles")
-    return rows.join(bad, "ligand_smiles", "inner")
+    return join_spellings(rows, rejected_spellings(describe_spellings(rows)).withColumnRenamed("smiles", "ligand_smiles"))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

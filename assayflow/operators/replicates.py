@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from assayflow.functions.text import is_finite, normalize_sequence
 
 
-def collapse(usable: DataFrame) -> DataFrame:
+def collapse(rows: DataFrame) -> DataFrame:
     """Mean affinity per (cleaned SMILES, raw sequence); every row counts.
 
-    LigandID is a function of the spelling, so grouping by it too is free and
-    keeps the molecule key on the collapsed row. Partial aggregation merges
-    replicates map-side, so the hot control compound shuffles one row per task.
+    A LigandID on the rows is kept: it is a function of the spelling. Partial
+    aggregation merges replicates before the shuffle.
     """
-    return usable.groupBy("ligand_smiles", "site_sequence", "LigandID").agg(
+    keys = [c for c in ("ligand_smiles", "site_sequence", "LigandID") if c in rows.columns]
+    return rows.groupBy(*keys).agg(
         F.avg("binding_affinity").alias("binding_affinity"),
         F.count(F.lit(1)).alias("n_replicates"),
     )
 
 
-def collapse_replicates(usable: DataFrame) -> DataFrame:
-    return collapse(usable).select("ligand_smiles", "site_sequence", "binding_affinity", "n_replicates")
-
-
 def dataset_profile(usable: DataFrame) -> DataFrame:
     """Rows, molecules and raw sequences before and after collapsing."""
 

@@ -31,23 +31,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayflow.functions.metrics import finalize, mae, metric_aggs, r2, rmse
+from assayflow.functions.metrics import finalize, metric_aggs
 from assayflow.functions.residues import feature_names_delta
 from assayflow.functions.text import is_finite, normalize_sequence
 from assayflow.learners.boosting import PRESETS, BoostParams
 from assayflow.learners.forest import ForestParams, bootstrap_draws
 from assayflow.learners.mlp import MLPParams
 from assayflow.operators import descriptors, encoding, external, molecules, replicates, splits
-from assayflow.session import ship_package
+from assayflow.session import cut_lineage, ship_package
 from assayflow.sources.assays import load_assays
 
 # The largest unit table (units x features) one task may fit in memory.
 LOCAL_FIT_MAX_CELLS = 50_000_000
 
-# Affinities are pKd-like numbers; values beyond this bound are unit mistakes
-# (nanomolar values typed into the pKd column) and are left out of fitting.
-PLAUSIBLE_AFFINITY = 14.0
-
 TEST_SHARE = 0.10
 VALID_SHARE = 0.15
 SEED = 42
@@ -71,9 +67,8 @@ def prepare_training_set(assays: DataFrame, share: float = TEST_SHARE, seed: int
     are averaged per (cleaned SMILES, raw sequence) and ceil(share x molecules)
     whole molecules are held out as 'test'.
     """
-    usable = molecules.usable_rows(load_assays(assays))
-    encoding.require_valid_sequences(encoding.validate_sequences(usable))
-    collapsed = replicates.collapse(usable)
+    collapsed = cut_lineage(molecules.collapsed_rows(load_assays(assays)))
+    encoding.require_valid_sequences(encoding.validate_sequences(collapsed))
     return splits.group_split(collapsed, share, seed).select(
         "LigandID", "ligand_smiles", "site_sequence", "binding_affinity", "split"
     )
@@ -103,11 +98,6 @@ def external_descriptors(descriptor_values: DataFrame) -> DataFrame:
     return external.latest_values(external.keyed_values(descriptor_values))
 
 
-def plausible(col: str) -> Column:
-    """A finite affinity inside the pKd-like range: the rows a learner may fit."""
-    return is_finite(col) & (F.abs(F.col(col)) <= F.lit(PLAUSIBLE_AFFINITY))
-
-
 # ------------------------------------------------------------------ features
 
 
@@ -455,10 +445,11 @@ def fit_two_stage(
     """
     params = {**default_params(learner), **(params or {})}
     kind = _kind(learner)
-    train = prepared.where((F.col("split") == "train") & plausible("binding_affinity"))
+    train = prepared.where((F.col("split") == "train") & is_finite("binding_affinity"))
     if descriptor_names is None:
         descriptor_names = sorted(r[0] for r in features.select("descriptor").distinct().collect())
-    descriptor_names = list(descriptor_names)[:MAX_DESCRIPTORS]
+    if len(descriptor_names) > MAX_DESCRIPTORS:
+        raise ValueError(f"{len(descriptor_names)} descriptors; name at most {MAX_DESCRIPTORS}, for example the top ones of an importance file")
     reference = replicates.reference_value(prepared)
     medians = ligand_medians(prepared, features, descriptor_names)
 
@@ -558,14 +549,6 @@ def stage_summary(model: dict) -> dict:
 def run_report(fitted: TwoStageFit, scored: DataFrame) -> dict:
     """Metrics on train and test rows, counts, reference, features and per-stage diagnostics."""
     finite = scored.where(is_finite("y_test") & F.col("y_pred").isNotNull())
-    fit_range = finite.where(plausible("y_test")).groupBy("split").agg(*metric_aggs("y_test", "y_pred")).select(
-        "split", F.col("_n").alias("n_plausible"), r2().alias("R2_plausible"), rmse().alias("RMSE_plausible"),
-        mae().alias("MAE_plausible"),
-    ).join(
-        finite.where(plausible("y_test")).withColumn("y_pred", F.col("pred_baseline_ligand")).groupBy("split")
-        .agg(*metric_aggs("y_test", "y_pred")).select("split", rmse().alias("RMSE_stage_a_plausible")),
-        "split",
-    )
     metrics = finite.groupBy("split").agg(
         *metric_aggs("y_test", "y_pred"),
         F.count_distinct("LigandID").alias("n_ligands"),
@@ -573,7 +556,7 @@ def run_report(fitted: TwoStageFit, scored: DataFrame) -> dict:
     ).select("split", F.col("_n").alias("n_rows"), "n_ligands", "n_sequences", *finalize())
     base = finite.withColumn("y_pred", F.col("pred_baseline_ligand")).groupBy("split").agg(
         *metric_aggs("y_test", "y_pred")).select("split", F.sqrt(F.col("_sse") / F.col("_n")).alias("RMSE_stage_a"))
-    out = {r["split"]: r.asDict() for r in metrics.join(base, "split").join(fit_range, "split").collect()}
+    out = {r["split"]: r.asDict() for r in metrics.join(base, "split").collect()}
     m = fitted.meta
     return {
         "learner": m["learner"],

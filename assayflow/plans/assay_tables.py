@@ -24,7 +24,7 @@ def usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicates.collapse(usable(spark, data_dir))
+    return molecules.collapsed_rows(assays(spark, data_dir))
 
 
 def load_assays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def complete_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.complete_measurements(assays(spark, data_dir))
 
 
+def repair_nanomolar_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measurement with nanomolar concentrations turned into pKd."""
+    return cleaning.repair_nanomolar(assays(spark, data_dir))
+
+
 def deduplicate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return assay_source.deduplicate_measurements(assays(spark, data_dir))
 
@@ -60,7 +65,7 @@ def validate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicates.collapse_replicates(usable(spark, data_dir))
+    return collapsed(spark, data_dir).select("ligand_smiles", "site_sequence", "binding_affinity", "n_replicates")
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.operators import molecules, twostage
+from assayflow.operators.cleaning import repair_nanomolar
 from assayflow.plans.assay_tables import assays
 from assayflow.session import scratch_path
 from assayflow.sources.tables import read_table
 
 
-def prepared_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def prepared_table(spark: SparkSession, data_dir: str, folder: str | None = None, repair: bool = False) -> DataFrame:
     """Prepare the assay rows and write them to ``folder``/table, with the rows
-    an invalid SMILES removes in ``folder``/quarantine; returns the table."""
+    an invalid SMILES removes in ``folder``/quarantine; returns the table.
+    ``repair`` first turns nanomolar affinities into pKd."""
     folder = folder or scratch_path(spark, "prepared")
     raw = assays(spark, data_dir)
+    if repair:
+        raw = repair_nanomolar(raw).drop("original_affinity", "was_nanomolar")
     molecules.write_quarantine(molecules.quarantined_rows(raw), f"{folder}/quarantine")
     return twostage.write_table(twostage.prepare_training_set(raw), f"{folder}/table")
 
@@ -38,11 +42,11 @@ def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source:
 
 def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None,
                     feature_source: str = "panel", params: dict | None = None) -> DataFrame:
-    """Prepare, fit both stages with ``learner`` on the molecule panel (or the
+    """Repair nanomolar affinities, prepare, fit both stages with ``learner`` on the molecule panel (or the
     external descriptors), and write test predictions, the run report and the
     model under ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, f"two_stage_{learner}")
-    prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared")
+    prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared", repair=True)
     features = twostage.write_table(
         ligand_features(spark, data_dir, prepared, feature_source), f"{out_dir}/ligand_descriptors"
     )

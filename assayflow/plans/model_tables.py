@@ -273,39 +273,22 @@ SELECT model, 0.25 AS weight, 1 - sse / sst AS R2, sqrt(sse / n) AS RMSE, mae AS
 # exactly when it is below every earlier usable value, and the wait is the
 # distance (in logged epochs) from the last improvement.
 EARLY_STOPPING_POINT_SQL = """
-WITH lab AS (
-  SELECT run_id, learner, stage,
-         row_number() OVER (PARTITION BY run_id ORDER BY count(*) DESC, learner COLLATE "C", stage COLLATE "C") AS r
-  FROM training_curves GROUP BY run_id, learner, stage
+WITH c AS (
+  SELECT run_id, learner, stage, epoch, CASE WHEN isfinite(val_rmse) OR isinf(val_rmse) THEN val_rmse END AS v
+  FROM training_curves WHERE learner IN ('xgb', 'lgbm', 'catboost')
+  QUALIFY row_number() OVER (PARTITION BY run_id, learner, stage, epoch ORDER BY logged_at DESC, v ASC NULLS LAST) = 1
 ),
-c AS (
-  SELECT DISTINCT t.run_id, t.learner, t.stage, t.epoch, t.val_rmse
-  FROM training_curves t JOIN lab ON lab.run_id = t.run_id AND lab.learner = t.learner AND lab.stage = t.stage
-  WHERE lab.r = 1 AND t.learner IN ('xgb', 'lgbm', 'catboost')
-),
-o AS (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) - 1 AS idx,
-         (isfinite(val_rmse) OR isinf(val_rmse)) AS usable,
-         min(CASE WHEN isfinite(val_rmse) OR isinf(val_rmse) THEN val_rmse END)
-           OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_min
-  FROM c
-),
-i AS (SELECT *, usable AND (prev_min IS NULL OR val_rmse < prev_min) AS improves FROM o),
-l AS (
-  SELECT *, coalesce(max(CASE WHEN improves THEN idx END)
-                       OVER (PARTITION BY run_id ORDER BY epoch ROWS UNBOUNDED PRECEDING), -1) AS last_idx,
-         CASE learner WHEN 'lgbm' THEN 200 ELSE 100 END AS patience
-  FROM i
-),
-s AS (
-  SELECT run_id, coalesce(min(idx) FILTER (WHERE idx - last_idx >= patience), max(idx)) AS stop_idx
-  FROM l GROUP BY run_id
-),
-stop AS (SELECT l.* FROM l JOIN s ON l.run_id = s.run_id AND l.idx = s.stop_idx),
-best AS (SELECT l.run_id, l.epoch AS best_epoch, l.val_rmse AS best_val_rmse FROM l JOIN stop
-         ON l.run_id = stop.run_id AND l.idx = stop.last_idx)
-SELECT stop.run_id, stop.learner, stop.stage, CAST(best.best_epoch AS INTEGER) AS best_epoch, best.best_val_rmse,
-       CAST(stop.epoch AS INTEGER) AS stop_epoch,
-       CAST(CASE WHEN stop.learner = 'lgbm' THEN best.best_epoch ELSE best.best_epoch + 1 END AS INTEGER) AS trees_kept
-FROM stop LEFT JOIN best ON best.run_id = stop.run_id
+o AS (SELECT *, min(v) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM c
+      WINDOW w AS (PARTITION BY run_id, learner, stage ORDER BY epoch)),
+i AS (SELECT *, v IS NOT NULL AND (before IS NULL OR v < before) AS improves FROM o),
+l AS (SELECT *, max(CASE WHEN improves THEN epoch END) OVER (PARTITION BY run_id, learner, stage ORDER BY epoch) AS best FROM i),
+s AS (SELECT run_id, learner, stage,
+             coalesce(min(epoch) FILTER (WHERE NOT improves AND epoch - best >= CASE learner WHEN 'lgbm' THEN 200 ELSE 100 END),
+                      max(epoch)) AS stop_epoch
+      FROM l GROUP BY ALL)
+SELECT s.run_id, s.learner, s.stage, CAST(l.best AS INTEGER) AS best_epoch, b.v AS best_val_rmse,
+       CAST(s.stop_epoch AS INTEGER) AS stop_epoch,
+       CAST(CASE WHEN s.learner = 'lgbm' THEN l.best ELSE l.best + 1 END AS INTEGER) AS trees_kept
+FROM s JOIN l ON (l.run_id, l.learner, l.stage, l.epoch) = (s.run_id, s.learner, s.stage, s.stop_epoch)
+LEFT JOIN c b ON (b.run_id, b.learner, b.stage, b.epoch) = (s.run_id, s.learner, s.stage, l.best)
 """

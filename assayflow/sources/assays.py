@@ -13,9 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.sources.tables import ASSAYS
+from assayflow.sources.tables import ASSAYS, REQUIRED, require_columns
 
-REQUIRED_ASSAY_COLUMNS = ("ligand_smiles", "site_sequence", "binding_affinity")
 # Cell texts that mean "no value" in CSV exports, compared in lower case.
 NA_TOKENS = ("", "na", "n/a", "null", "none", "#n/a")
 _INDEX_COLUMN = re.compile(r"^(Unnamed.*|_c\d+|file_row_index)$")
@@ -27,14 +26,6 @@ def drop_index_columns(df: DataFrame) -> DataFrame:
     return df.drop(*drop) if drop else df
 
 
-def require_columns(df: DataFrame, names) -> None:
-    """Fail, naming every missing column (case-sensitive)."""
-    present = set(df.columns)
-    missing = [n for n in names if n not in present]
-    if missing:
-        raise ValueError(f"missing required columns: {missing}; found: {df.columns}")
-
-
 def read_assays(spark: SparkSession, path: str) -> DataFrame:
     """Read an assay export (Parquet, or CSV with a header) without inference.
 
@@ -55,7 +46,7 @@ def load_assays(source: DataFrame) -> DataFrame:
     infinite affinities are kept.
     """
     df = drop_index_columns(source)
-    require_columns(df, REQUIRED_ASSAY_COLUMNS)
+    require_columns(df, REQUIRED["assays"])
     typed = []
     declared = {f.name: f.dataType for f in ASSAYS.fields}
     for c in df.columns:

@@ -83,8 +83,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Columns that a table's files must hold; others may be missing and read as null.
+REQUIRED = {
+    "assays": ("ligand_smiles", "site_sequence", "binding_affinity"),
+    "importance_scores": ("feature", "mean_abs_shap"),
+}
+
+
+def require_columns(df: DataFrame, names) -> None:
+    """Fail, naming every missing column (case-sensitive)."""
+    missing = [n for n in names if n not in set(df.columns)]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}; found: {df.columns}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    schema = SCHEMAS.get(name)
+    """Read one table of a data folder with its declared schema.
+
+    A declared schema would turn a missing column into nulls, so the files' own
+    columns are checked first.
+    """
+    path, schema = table_path(data_dir, name), SCHEMAS.get(name)
+    if name in REQUIRED:
+        require_columns(spark.read.parquet(path), REQUIRED[name])
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)

@@ -53,6 +53,6 @@ def test_fit_score_save_load(spark, prepared, features):
     assert joined.where(F.abs(F.col("y_pred") - F.col("p2")) > 1e-12).count() == 0
 
     report = twostage.run_report(fitted, scored)
-    assert report["train"]["RMSE_plausible"] < report["train"]["RMSE_stage_a_plausible"]
+    assert report["train"]["RMSE"] < report["train"]["RMSE_stage_a"]
     with pytest.raises(FileNotFoundError):
         twostage.TwoStageFit.load(spark, os.path.join(path, "missing"))
