@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayflow.llm import corpus
 
@@ -244,17 +246,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     replaced; repeated rows get equal results.
     """
     shared = corpus.broadcast(docs, (vocabulary, make_trie(vocabulary)))
+    kept = corpus.without(docs, "ids", "exact")
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("exact", T.BooleanType())])
 
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(*shared.value)
-        for texts in batches:
-            values = [t or "" for t in texts]
-            found = [x for i in range(0, len(values), 128) for x in codec.encode(values[i:i + 128])]
-            same = [codec.decode(x) == t for x, t in zip(found, values)]
-            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "exact": same})
-
-    return corpus.without(docs, "ids", "exact", "_found").withColumn("_found", ids("text")).select("*", "_found.*").drop("_found")
+        for whole in batches:
+            # A few texts at a time, so that a batch of long texts stays small.
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                found = codec.encode(texts)
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                exact = pa.array([codec.decode(x) == t for x, t in zip(found, texts)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids, exact], [*batch.schema.names, "ids", "exact"])
+
+    return kept.mapInArrow(add_ids, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
