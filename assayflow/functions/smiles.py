@@ -96,7 +96,7 @@ def build_graph(text: str):
     prev = None
     pending = None
     stack: list[int] = []
-    rings: dict[str, tuple[int, str | None]] = {}
+    rings: dict[int, tuple[int, str | None]] = {}
     last = None  # kind of the previous token
 
     def add_bond(a: int, b: int, symbol: str | None):
@@ -137,6 +137,7 @@ def build_graph(text: str):
             pending = bond
             last = "bond"
         elif ring:
+            ring = int(ring.lstrip("%"))
             if prev is None or last not in ("atom", "ring", "bond"):
                 raise InvalidSmiles("ring digit")
             if ring in rings:
@@ -169,6 +170,8 @@ def build_graph(text: str):
         raise InvalidSmiles("unclosed ring")
     if pending is not None:
         raise InvalidSmiles("dangling bond")
+    if last == "dot":
+        raise InvalidSmiles("dot")
     if not atoms:
         raise InvalidSmiles("empty")
     return atoms, bonds
@@ -234,11 +237,81 @@ def components(n: int, bonds) -> int:
     return len({find(i) for i in range(n)})
 
 
+def perfect_matching(neighbours: dict[int, list[int]]) -> dict[int, int] | None:
+    """Partner of every vertex so that all are paired along edges, or None if impossible.
+
+    Edmonds' algorithm: pair greedily, then lengthen the pairing along alternating
+    paths; an odd cycle met on the way counts as one vertex.
+    """
+    mate: dict[int, int] = {}
+    for v in neighbours:
+        if v not in mate:
+            free = next((w for w in neighbours[v] if w not in mate), None)
+            if free is not None:
+                mate[v], mate[free] = free, v
+    for root in neighbours:
+        if root not in mate and not _augment(root, neighbours, mate):
+            return None
+    return mate
+
+
+def _augment(root: int, neighbours: dict[int, list[int]], mate: dict[int, int]) -> bool:
+    """Pair ``root`` by flipping an alternating path from it to another free vertex."""
+    parent: dict[int, int] = {}
+    base = {v: v for v in neighbours}
+    reached, queue = {root}, [root]
+
+    def meeting(a: int, b: int) -> int:
+        above = {base[a]}
+        while base[a] in mate:
+            a = parent[mate[base[a]]]
+            above.add(base[a])
+        while base[b] not in above:
+            b = parent[mate[base[b]]]
+        return base[b]
+
+    def climb(v: int, top: int, child: int) -> set[int]:
+        cycle = set()
+        while base[v] != top:
+            cycle |= {base[v], base[mate[v]]}
+            parent[v], child = child, mate[v]
+            v = parent[child]
+        return cycle
+
+    for v in queue:
+        for w in neighbours[v]:
+            if base[v] == base[w] or mate.get(v) == w:
+                continue
+            if w in reached:
+                top = meeting(v, w)
+                cycle = climb(v, top, w) | climb(w, top, v)
+                for u in neighbours:
+                    if base[u] in cycle:
+                        base[u] = top
+                        if u not in reached:
+                            reached.add(u)
+                            queue.append(u)
+            elif w not in parent:
+                parent[w] = v
+                if w in mate:
+                    reached.add(mate[w])
+                    queue.append(mate[w])
+                    continue
+                end: int | None = w
+                while end is not None:
+                    before = parent[end]
+                    after = mate.get(before)
+                    mate[end], mate[before] = before, end
+                    end = after
+                return True
+    return False
+
+
 def kekulize(atoms, bonds) -> dict:
     """Orders with each aromatic bond set to 1 or 2 so that every aromatic atom
     that lacks a double bond gets exactly one. Raises if impossible."""
     arom_bonds = [k for k, o in bonds.items() if o == 1.5]
-    if not arom_bonds:
+    if not arom_bonds and not any(a["aromatic"] for a in atoms):
         return dict(bonds)
     n = len(atoms)
     single_sum = [0.0] * n
@@ -267,23 +340,8 @@ def kekulize(atoms, bonds) -> dict:
         if need[a] and need[b]:
             cand[a].append(b)
             cand[b].append(a)
-    mate: dict[int, int] = {}
-
-    def solve() -> bool:
-        free = [i for i in cand if i not in mate]
-        if not free:
-            return True
-        i = min(free, key=lambda x: sum(1 for y in cand[x] if y not in mate))
-        for j in cand[i]:
-            if j in mate:
-                continue
-            mate[i], mate[j] = j, i
-            if solve():
-                return True
-            del mate[i], mate[j]
-        return False
-
-    if len(cand) % 2 or not solve():
+    mate = perfect_matching(cand)
+    if mate is None:
         raise InvalidSmiles("kekulize")
     out = dict(bonds)
     for a, b in arom_bonds:

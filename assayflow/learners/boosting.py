@@ -56,10 +56,11 @@ def _rmse(pred, n, s, ss):
     return float(np.sqrt(max((n * pred * pred - 2 * pred * s + ss).sum() / total, 0.0)))
 
 
-def fit_boosted(x: np.ndarray, stats: dict, params: BoostParams) -> dict:
+def fit_boosted(x: np.ndarray, stats: dict, params: BoostParams, edges: list | None = None) -> dict:
     """Boost on units. ``stats`` holds arrays n_fit, s_fit, ss_fit, n_val,
-    s_val, ss_val. Returns the model as plain lists (JSON-ready)."""
-    edges = [bin_edges(x[stats["n_fit"] > 0, j], params.max_bins) for j in range(x.shape[1])]
+    s_val, ss_val; ``edges`` holds each feature's bin edges, if they are known.
+    Returns the model as plain lists (JSON-ready)."""
+    edges = [np.asarray(e, float) for e in edges] if edges is not None else [bin_edges(x[stats["n_fit"] > 0, j], params.max_bins) for j in range(x.shape[1])]
     xb = apply_bins(x, edges)
     n_bins = max([len(e) + 1 for e in edges] + [2])
     source = ArrayHistograms(xb, n_bins)

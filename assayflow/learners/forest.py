@@ -41,11 +41,12 @@ def bootstrap_draws(seed: int, row_key: Column, tree: Column) -> Column:
     return expr
 
 
-def fit_forest(x: np.ndarray, w: np.ndarray, s: np.ndarray, c: np.ndarray, params: ForestParams) -> dict:
+def fit_forest(x: np.ndarray, w: np.ndarray, s: np.ndarray, c: np.ndarray, params: ForestParams, edges: list | None = None) -> dict:
     """Grow ``n_trees`` trees. w, s, c are (units, trees): drawn rows, sum of
-    drawn targets and distinct drawn rows of each unit for each tree."""
+    drawn targets and distinct drawn rows of each unit for each tree; ``edges`` holds each
+    feature's bin edges, if they are known."""
     present = w.sum(axis=1) > 0
-    edges = [bin_edges(x[present, j], params.max_bins) for j in range(x.shape[1])]
+    edges = [np.asarray(e, float) for e in edges] if edges is not None else [bin_edges(x[present, j], params.max_bins) for j in range(x.shape[1])]
     xb = apply_bins(x, edges)
     n_bins = max([len(e) + 1 for e in edges] + [2])
     source = ArrayHistograms(xb, n_bins)

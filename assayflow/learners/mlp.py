@@ -6,7 +6,7 @@ with a seeded generator, takes Adam steps on the half squared error plus the L2
 term, then measures train and validation RMSE. An epoch improves only when the
 validation RMSE is below the best so far minus ``min_delta``; after
 ``patience`` epochs without improvement training stops and the best epoch's
-weights are restored.
+weights are restored. ``shards`` is how many tasks share the rows when Spark trains.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ class MLPParams:
     patience: int = 30
     min_delta: float = 1e-6
     seed: int = 42
+    shards: int = 4
 
 
 def _init(n_in: int, n_hidden: int, rng) -> list[np.ndarray]:

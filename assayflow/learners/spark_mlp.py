@@ -1,13 +1,13 @@
-"""Data-parallel training of the neural regressor for row tables too large for one task.
-
-Rows are spread over shards (partitions). Each epoch is one Spark job: every
-shard starts from the broadcast weights and Adam moments, takes an epoch of
-mini-batch steps over its own rows, and also scores the incoming weights on
-its fitting and validation rows. The driver averages the shards' weights and
-moments by their row counts. Validation RMSE is therefore measured one job
-late, on the weights that entered the epoch; the patience rule, the best
-weights and the curve use those measurements, and one last pass scores the
-final weights. With one shard this is plain serial Adam.
+"""Data-parallel training of the neural regressor.
+
+Rows are spread over ``MLPParams.shards`` partitions, whatever their number. Each epoch is
+one Spark job: every shard starts from the broadcast weights and Adam moments and takes
+mini-batch steps over its own rows as they stream by, so a task never holds a whole shard.
+A shard's batches hold its part of ``batch_size`` rows. The shards also score the incoming
+weights on their fitting and validation rows. The driver averages the shards' weights and
+moments by their row counts. Validation RMSE is therefore measured one job late, on the
+weights that entered the epoch; the patience rule, the best weights and the curve use those
+measurements, and one last pass scores the final weights. With one shard this is serial Adam.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from assayflow.learners.mlp import MLPParams, initial_state
 from assayflow.session import cut_lineage, ship_package
 
-ROWS_PER_SHARD = 200_000
-
 
 def _pack(arrays) -> list:
     return [a.tolist() for a in arrays]
@@ -38,9 +36,8 @@ def fit_mlp_spark(rows: DataFrame, width: int, params: MLPParams) -> dict:
     """rows: x array<double>, y double, fit boolean."""
     spark = rows.sparkSession
     ship_package(spark)
-    n = rows.count()
-    shards = max(1, -(-n // ROWS_PER_SHARD))
-    data = cut_lineage(rows.repartition(shards, F.xxhash64(F.lit(params.seed), "x", "y")))
+    place = F.xxhash64(F.lit(params.seed), "x", "y")
+    data = cut_lineage(rows.repartition(params.shards, place).sortWithinPartitions(place))
     if data.where(~F.col("fit")).limit(1).count() == 0:
         raise ValueError("validation set is empty: too few rows for the neural learner's split")
     weights, m, v = initial_state(width, params)
@@ -51,7 +48,7 @@ def fit_mlp_spark(rows: DataFrame, width: int, params: MLPParams) -> dict:
         state = spark.sparkContext.broadcast(json.dumps(
             {"w": _pack(weights), "m": _pack(m), "v": _pack(v), "step": step, "epoch": epoch}
         ))
-        p = asdict(params)
+        p = asdict(params) | {"batch_size": max(1, params.batch_size // params.shards)}
 
         def run(batches):
             from pyspark import TaskContext
@@ -59,22 +56,23 @@ def fit_mlp_spark(rows: DataFrame, width: int, params: MLPParams) -> dict:
             from assayflow.learners.mlp import MLPParams, forward, local_epoch
 
             s = json.loads(state.value)
-            table = pa.Table.from_batches(list(batches))
-            if table.num_rows == 0:
-                return
-            x = np.asarray(table.column("x").to_pylist(), dtype=np.float64)
-            y = np.asarray(table.column("y").to_pylist(), dtype=np.float64)
-            fit = np.asarray(table.column("fit").to_pylist(), dtype=bool)
-            w0 = _unpack(s["w"])
-            err = forward(w0, x) - y
-            shard = TaskContext.get().partitionId()
-            w1, m1, v1, taken = local_epoch(w0, _unpack(s["m"]), _unpack(s["v"]), s["step"], x[fit], y[fit],
-                                            MLPParams(**p), seed=p["seed"] * 100003 + s["epoch"] * 1009 + shard)
-            yield pa.RecordBatch.from_pydict({"state": [json.dumps({
-                "w": _pack(w1), "m": _pack(m1), "v": _pack(v1), "steps": taken, "n_fit": int(fit.sum()),
-                "sse_fit": float((err[fit] ** 2).sum()), "n_val": int((~fit).sum()),
-                "sse_val": float((err[~fit] ** 2).sum()),
-            })]})
+            start = _unpack(s["w"])
+            w, m, v, steps = start, _unpack(s["m"]), _unpack(s["v"]), 0
+            total = dict(n_fit=0, sse_fit=0.0, n_val=0, sse_val=0.0)
+            seed = p["seed"] * 100003 + s["epoch"] * 1009 + TaskContext.get().partitionId()
+            for batch in batches:
+                if batch.num_rows == 0:
+                    continue
+                x, y, fit = (np.asarray(batch.column(c).to_pylist()) for c in ("x", "y", "fit"))
+                err = (forward(start, x) - y) ** 2
+                w, m, v, taken = local_epoch(w, m, v, s["step"] + steps, x[fit], y[fit], MLPParams(**p), seed=seed + steps)
+                steps += taken
+                total["n_fit"] += int(fit.sum())
+                total["sse_fit"] += float(err[fit].sum())
+                total["n_val"] += int((~fit).sum())
+                total["sse_val"] += float(err[~fit].sum())
+            yield pa.RecordBatch.from_pydict({"state": [json.dumps(
+                {"w": _pack(w), "m": _pack(m), "v": _pack(v), "steps": steps, **total})]})
 
         parts = [json.loads(r["state"]) for r in data.mapInArrow(run, "state string").collect()]
         state.unpersist()

@@ -20,34 +20,23 @@ from pyspark.sql import functions as F
 from assayflow.learners.boosting import BoostParams, tree_dict
 from assayflow.learners.forest import ForestParams
 from assayflow.learners.trees import GrowthParams, grow_tree
+from assayflow.functions.text import is_finite
+from assayflow.operators.ranks import bin_edges
 from assayflow.session import cut_lineage
 
 CHECKPOINT_EVERY = 10
 
 
-def spark_bin_edges(units: DataFrame, width: int, max_bins: int, weight: str) -> list[np.ndarray]:
-    """Upper bin edges per feature over units with positive ``weight``: every
-    distinct value when a feature has at most max_bins of them, else
-    approximate quantiles."""
-    fit = units.where(F.col(weight) > 0)
-    counts = fit.agg(*[F.approx_count_distinct(F.col("x")[i]).alias(f"d{i}") for i in range(width)]).first()
-    few = [i for i in range(width) if counts[f"d{i}"] <= max_bins]
-    many = [i for i in range(width) if i not in few]
-    edges: dict[int, np.ndarray] = {}
-    if few:
-        row = fit.agg(*[F.array_sort(F.collect_set(F.col("x")[i])).alias(f"v{i}") for i in few]).first()
-        for i in few:
-            values = np.asarray(row[f"v{i}"] or [], dtype=np.float64)
-            if values.size > 2 * max_bins:
-                many.append(i)
-            else:
-                edges[i] = values[:-1]
-    if many:
-        qs = [k / max_bins for k in range(1, max_bins)]
-        row = fit.agg(*[F.percentile_approx(F.col("x")[i], qs, 10_000).alias(f"q{i}") for i in many]).first()
-        for i in many:
-            edges[i] = np.unique(np.asarray(row[f"q{i}"], dtype=np.float64))
-    return [edges[i] for i in range(width)]
+def spark_bin_edges(units: DataFrame, width: int, max_bins: int) -> list[np.ndarray]:
+    """Upper bin edges of every feature (at most ``max_bins``, all exact) over ``units``."""
+    values = (
+        units.select(F.posexplode("x").alias("feature", "value")).where(is_finite("value"))
+        .groupBy("feature", "value").agg(F.count("*").alias("w"))
+    )
+    edges: list[list[float]] = [[] for _ in range(width)]
+    for feature, value in bin_edges(values, "feature", max_bins).collect():
+        edges[feature].append(value)
+    return [np.array(sorted(e), dtype=np.float64) for e in edges]
 
 
 def bin_column(edges: list[np.ndarray]) -> Column:
@@ -113,9 +102,9 @@ def _leaf_values(tree) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in tree.value]), F.col("node") + 1)
 
 
-def fit_boosted_spark(units: DataFrame, width: int, params: BoostParams) -> dict:
+def fit_boosted_spark(units: DataFrame, width: int, params: BoostParams, edges: list | None = None) -> dict:
     """Boost on a unit table (x, n_fit, s_fit, ss_fit, n_val, s_val, ss_val) with Spark histograms."""
-    edges = spark_bin_edges(units, width, params.max_bins, "n_fit")
+    edges = spark_bin_edges(units.where("n_fit > 0"), width, params.max_bins) if edges is None else edges
     n_bins = max([len(e) + 1 for e in edges] + [2])
     totals = units.agg(F.sum("n_fit").alias("n"), F.sum("s_fit").alias("s"), F.sum("n_val").alias("nv")).first()
     base = float(totals["s"] / totals["n"]) if totals["n"] else 0.0
@@ -160,10 +149,9 @@ def fit_boosted_spark(units: DataFrame, width: int, params: BoostParams) -> dict
     }
 
 
-def fit_forest_spark(units: DataFrame, width: int, params: ForestParams) -> dict:
+def fit_forest_spark(units: DataFrame, width: int, params: ForestParams, edges: list | None = None) -> dict:
     """Grow the forest tree by tree on a unit table (x, w[], s[], c[]) with Spark histograms."""
-    units = units.withColumn("_present", F.aggregate("w", F.lit(0.0), lambda a, v: a + v))
-    edges = spark_bin_edges(units, width, params.max_bins, "_present")
+    edges = spark_bin_edges(units.where(F.exists("w", lambda v: v > 0)), width, params.max_bins) if edges is None else edges
     n_bins = max([len(e) + 1 for e in edges] + [2])
     state = cut_lineage(units.withColumn("xb", bin_column(edges)))
     gp = GrowthParams(

@@ -10,7 +10,7 @@ Features are binned once (at most ``max_bins`` per feature, thresholds from
 training units); a split sends ``bin <= b`` left. Histograms of (g, h, c) per
 node, feature and bin come from a *histogram source*: ``ArrayHistograms``
 bincounts numpy arrays inside one task when the unit table is small enough,
-and ``operators.distributed_trees`` aggregates them with Spark when it is not.
+and ``learners.spark_trees`` aggregates them with Spark when it is not.
 The split choice below is the same for both.
 
 Three growth rules:
@@ -207,7 +207,7 @@ def grow_tree(source, g, h, c, p: GrowthParams) -> Tree:
         cand = best_splits(*hist, p)[0]
         if cand:
             heapq.heappush(heap, (-cand[0], 0, cand))
-        budget = p.max_leaves or 31
+        budget = p.max_leaves or float("inf")
         while heap and tree.n_leaves() < budget:
             _, node, (_, f, b, cl, cr) = heapq.heappop(heap)
             if p.max_depth is not None and tree.depth[node] >= p.max_depth:
@@ -220,7 +220,7 @@ def grow_tree(source, g, h, c, p: GrowthParams) -> Tree:
                     heapq.heappush(heap, (-cand[0], child, cand))
     else:
         frontier = [0]
-        max_depth = p.max_depth if p.max_depth is not None else 64
+        max_depth = p.max_depth if p.max_depth is not None else float("inf")
         depth = 0
         while frontier:
             hist = source.histograms(frontier)

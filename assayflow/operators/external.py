@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.text import is_finite, strip_unicode
 from assayflow.operators.molecules import describe_spellings, ligand_identity, molecule_keys
+from assayflow.operators.ranks import medians
 
 # Names of the external service's descriptors start with this prefix.
 XD_PREFIX = "xd_"
@@ -25,8 +26,9 @@ def keyed_values(values: DataFrame) -> DataFrame:
 
 
 def latest_values(keyed: DataFrame) -> DataFrame:
-    """Per (molecule, descriptor) the value of the latest computation (equal latest rows agree)."""
-    return keyed.groupBy("LigandID", "descriptor").agg(F.max_by("value", "computed_at").alias("value"))
+    """Per (molecule, descriptor) the value of the latest computation; of several equally
+    late ones the largest value, NULL last."""
+    return keyed.groupBy("LigandID", "descriptor").agg(F.max_by("value", F.struct("computed_at", "value")).alias("value"))
 
 
 def descriptor_names(values: DataFrame) -> list[str]:
@@ -47,14 +49,13 @@ def per_collapsed_values(collapsed: DataFrame, latest: DataFrame, names) -> Data
 def column_medians(values: DataFrame) -> DataFrame:
     """Exact median per descriptor over collapsed rows (NULLs skipped).
 
-    Rows are first reduced to (descriptor, value, count): collapsed rows of one
-    molecule share a value, so the exact percentile works on weighted distinct
-    values, not on every row.
+    Rows are first reduced to (descriptor, value, count), since collapsed rows of one
+    molecule share a value.
     """
     weighted = values.where(F.col("value").isNotNull()).groupBy("descriptor", "value").agg(
         F.count(F.lit(1)).alias("w")
     )
-    return weighted.groupBy("descriptor").agg(F.percentile("value", 0.5, F.col("w")).alias("median"))
+    return medians(weighted, "descriptor")
 
 
 def impute(values: DataFrame, medians: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def median_impute_descriptors(collapsed: DataFrame, descriptor_values: DataFrame
     names = descriptor_names(descriptor_values)
     latest = latest_values(keyed_values(descriptor_values))
     raw = per_collapsed_values(collapsed, latest, names)
-    medians = column_medians(raw)
-    return impute(raw, medians), medians
+    middle = column_medians(raw)
+    return impute(raw, middle), middle
 
 
 def approx_descriptor_medians(collapsed: DataFrame, descriptor_values: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -109,7 +110,7 @@ def descriptor_coverage(molecules: DataFrame, descriptor_values: DataFrame) -> D
     """Per descriptor: assay molecules covered, unusable chosen values, conflicting recomputations."""
     keyed = keyed_values(descriptor_values).join(molecules.select("LigandID").distinct(), "LigandID", "left_semi")
     per_mol = keyed.groupBy("descriptor", "LigandID").agg(
-        F.max_by("value", "computed_at").alias("value"),
+        F.max_by("value", F.struct("computed_at", "value")).alias("value"),
         F.size(F.collect_set(F.struct("value"))).alias("n_values"),
     )
     inf = F.abs(F.col("value")) == F.lit(float("inf"))

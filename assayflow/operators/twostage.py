@@ -11,8 +11,8 @@ Both stages depend on one dimension only (ligand, sequence), so the work is:
 1. prepare: clean, identify molecules, collapse replicates, hold out ligands;
 2. build *unit* tables with Spark: one row per ligand (Stage A) and one row
    per sequence (Stage B) with sufficient statistics of the rows behind it;
-3. fit each stage's learner on its unit table in one task, after checking the
-   table's size against ``LOCAL_FIT_MAX_CELLS`` (units times features);
+3. fit each stage's learner on its unit table: trees on exact bins found with Spark,
+   the neural learner over a set number of shards;
 4. score the ligand and sequence dimensions and join the parts back to rows.
 
 Medians, kept features, scalers, the reference sequence and both fitted
@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,15 @@ from assayflow.functions.text import is_finite, normalize_sequence
 from assayflow.learners.boosting import PRESETS, BoostParams
 from assayflow.learners.forest import ForestParams, bootstrap_draws
 from assayflow.learners.mlp import MLPParams
-from assayflow.operators import descriptors, encoding, external, molecules, replicates, splits
+from assayflow.learners.spark_mlp import fit_mlp_spark
+from assayflow.learners.spark_trees import fit_boosted_spark, fit_forest_spark, spark_bin_edges
+from assayflow.operators import descriptors, encoding, external, molecules, ranks, replicates, splits
 from assayflow.session import cut_lineage, ship_package
 from assayflow.sources.assays import load_assays
 
-# The largest unit table (units x features) one task may fit in memory.
+# Trees of a unit table with at most so many cells (units x features) grow in one task's memory,
+# those of a larger one from Spark aggregates. Both start from the same bins and choose the same
+# splits, so the setting changes the time a fit takes, not its model.
 LOCAL_FIT_MAX_CELLS = 50_000_000
 
 TEST_SHARE = 0.10
@@ -104,17 +109,12 @@ def external_descriptors(descriptor_values: DataFrame) -> DataFrame:
 def ligand_medians(prepared: DataFrame, features: DataFrame, names: list[str]) -> dict:
     """Median of each descriptor over collapsed rows (each collapsed row counts once).
 
-    Values are reduced to (descriptor, value, rows) first, so the exact
-    percentile runs over distinct values weighted by row counts.
+    Values are reduced to (descriptor, value, rows) first.
     """
     rows_per_ligand = prepared.groupBy("LigandID").agg(F.count(F.lit(1)).alias("w"))
     vals = _ligand_values(prepared, features, names).join(rows_per_ligand, "LigandID")
-    med = (
-        vals.where(F.col("value").isNotNull())
-        .groupBy("descriptor", "value").agg(F.sum("w").alias("w"))
-        .groupBy("descriptor").agg(F.percentile("value", 0.5, F.col("w")).alias("median"))
-        .collect()
-    )
+    weighted = vals.where(F.col("value").isNotNull()).groupBy("descriptor", "value").agg(F.sum("w").alias("w"))
+    med = ranks.medians(weighted, "descriptor").collect()
     found = {r["descriptor"]: r["median"] for r in med}
     return {n: found.get(n) for n in names}
 
@@ -191,53 +191,43 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
     return np.asarray(values, dtype=np.float64) if values else np.zeros((0, 0))
 
 
-def _fit_task(kind: str, params: dict):
+def _fit_task(kind: str, params: dict, edges: list):
     def run(batches):
         from assayflow.learners.boosting import BoostParams, fit_boosted
         from assayflow.learners.forest import ForestParams, fit_forest
-        from assayflow.learners.mlp import MLPParams, fit_mlp
 
         table = pa.Table.from_batches(list(batches))
-        if table.num_rows == 0:
-            raise ValueError("no training units: nothing to fit")
+        x = _matrix(table, "x")
         if kind == "boosted":
-            x = _matrix(table, "x")
             stats = {k: _arrays(table, k) for k in ("n_fit", "s_fit", "ss_fit", "n_val", "s_val", "ss_val")}
-            model = fit_boosted(x, stats, BoostParams(**params))
-        elif kind == "forest":
-            x = _matrix(table, "x")
-            model = fit_forest(x, _matrix(table, "w"), _matrix(table, "s"), _matrix(table, "c"), ForestParams(**params))
+            model = fit_boosted(x, stats, BoostParams(**params), edges)
         else:
-            x = _matrix(table, "x")
-            y = _arrays(table, "y")
-            fit = np.asarray(table.column("fit").to_pylist(), dtype=bool)
-            model = fit_mlp(x[fit], y[fit], x[~fit], y[~fit], MLPParams(**params))
+            model = fit_forest(x, _matrix(table, "w"), _matrix(table, "s"), _matrix(table, "c"), ForestParams(**params), edges)
         yield pa.RecordBatch.from_pydict({"model": [json.dumps(model)]})
 
     return run
 
 
-def fit_units(units: DataFrame, kind: str, params: dict, width: int, n_features: int | None = None) -> dict:
-    """Fit one learner on a unit table.
-
-    A table of at most ``LOCAL_FIT_MAX_CELLS`` cells (units x width, counted
-    first) is fitted inside one task; for a larger one, trees grow from
-    Spark-aggregated histograms level by level and the neural learner trains
-    data-parallel with per-epoch weight averaging.
-    """
-    n = units.count()
-    n_features = width if n_features is None else n_features
-    if n * max(width, 1) > LOCAL_FIT_MAX_CELLS:
-        from assayflow.learners.spark_mlp import fit_mlp_spark
-        from assayflow.learners.spark_trees import fit_boosted_spark, fit_forest_spark
-
-        if kind == "boosted":
-            return fit_boosted_spark(units, n_features, BoostParams(**params))
-        if kind == "forest":
-            return fit_forest_spark(units, n_features, ForestParams(**params))
+def fit_units(units: DataFrame, kind: str, params: dict, n_features: int) -> dict:
+    """Fit one learner on a unit table; the model does not depend on ``LOCAL_FIT_MAX_CELLS``."""
+    if kind == "mlp":
         return fit_mlp_spark(units, n_features, MLPParams(**params))
+    units = cut_lineage(units)
+    n = units.count()
+    if n == 0:
+        raise ValueError("no training units: nothing to fit")
+    if kind == "boosted":
+        settings, fit, cells = BoostParams(**params), fit_boosted_spark, n * n_features
+        drawn = units.where("n_fit > 0")
+    else:
+        settings, fit = ForestParams(**params), fit_forest_spark
+        cells = n * n_features * settings.n_trees
+        drawn = units.where(F.exists("w", lambda w: w > 0))
+    edges = spark_bin_edges(drawn, n_features, settings.max_bins)
+    if cells > LOCAL_FIT_MAX_CELLS:
+        return fit(units, n_features, settings, edges)
     ship_package(units.sparkSession)
-    out = units.coalesce(1).mapInArrow(_fit_task(kind, params), "model string").collect()
+    out = units.coalesce(1).mapInArrow(_fit_task(kind, params, edges), "model string").collect()
     return json.loads(out[0]["model"])
 
 
@@ -483,7 +473,7 @@ def fit_two_stage(
     elif kind == "forest":
         fp = ForestParams(**params)
         units_a = forest_units(a_rows, F.col("LigandID"), "LigandID", "y", fp)
-        model_a = fit_units(units_a, kind, params, len(kept_a) * fp.n_trees, len(kept_a))
+        model_a = fit_units(units_a, kind, params, len(kept_a))
         diagnostics["oob_a"] = oob_r2(a_rows, F.col("LigandID"), "LigandID", "y", model_a)
     else:
         roles = splits.prefix_split(a_rows.select("LigandID"), ["LigandID"], 5, 0.85, seed, "mlp_a")
@@ -518,7 +508,7 @@ def fit_two_stage(
         fp = ForestParams(**params)
         rk = F.concat_ws(" ", "ligand_smiles", "site_sequence")
         units_b = forest_units(b_rows, rk, "sequence", "r", fp)
-        model_b = fit_units(units_b, kind, params, len(kept_b) * fp.n_trees, len(kept_b))
+        model_b = fit_units(units_b, kind, params, len(kept_b))
         diagnostics["oob_b"] = oob_r2(b_rows, rk, "sequence", "r", model_b)
     else:
         scaler_b = scaler(b_rows)
@@ -534,6 +524,29 @@ def fit_two_stage(
     return fitted
 
 
+# ------------------------------------------------------------------ ensembles
+
+
+def save_ensemble(spark: SparkSession, members: dict[str, TwoStageFit], weights: dict[str, float], path: str) -> None:
+    """Write fitted members with their weights, so that the ensemble can score new rows."""
+    rows = [(name, float(weights[name]), json.dumps(fitted.meta)) for name, fitted in members.items()]
+    spark.createDataFrame(rows, "model string, weight double, fitted string").coalesce(1).write.parquet(f"{path}/members")
+
+
+def score_ensemble(spark: SparkSession, path: str, prepared: DataFrame, features: DataFrame) -> DataFrame:
+    """SMILES, ActiveSiteSeq, LigandID, y_test and the members' weighted sum ``y_pred``, which
+    is NULL where a member has no prediction. ``features`` holds the descriptors of all members."""
+    members = spark.read.parquet(f"{path}/members").collect()
+    parts = [
+        TwoStageFit(json.loads(m["fitted"])).transform(prepared, features).withColumn("part", F.lit(m["weight"]) * F.col("y_pred"))
+        for m in members
+    ]
+    keys = ["SMILES", "ActiveSiteSeq", "LigandID"]
+    return reduce(DataFrame.unionByName, parts).groupBy(keys).agg(
+        F.first("y_test").alias("y_test"), F.when(F.count("part") == len(members), F.sum("part")).alias("y_pred")
+    )
+
+
 # ------------------------------------------------------------------ report
 
 

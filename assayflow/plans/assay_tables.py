@@ -50,10 +50,10 @@ def deduplicate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return assay_source.deduplicate_measurements(assays(spark, data_dir))
 
 
-def quarantine_invalid_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid spellings with the rows they drop; the rejected rows are written to a quarantine table."""
+def quarantine_invalid_smiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invalid spellings with the rows they drop; the rejected rows are written to ``out_dir``/rows."""
     a = assays(spark, data_dir)
-    molecules.write_quarantine(molecules.quarantined_rows(a), f"{scratch_path(spark, 'quarantine')}/rows")
+    molecules.write_quarantine(molecules.quarantined_rows(a), f"{out_dir or scratch_path(spark, 'quarantine')}/rows")
     return molecules.quarantine_invalid_smiles(a)
 
 
@@ -152,10 +152,10 @@ def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return molecules.spelling_table(assays(spark, data_dir))
 
 
-def parse_molecule_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Atom table of the valid spellings; rejected spellings are written separately with their reason."""
+def parse_molecule_atoms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Atom table of the valid spellings; rejected spellings go to ``out_dir``/rows with their reason."""
     spellings = _spellings(spark, data_dir)
-    molecules.rejected_spellings(spellings).write.parquet(f"{scratch_path(spark, 'rejected_spellings')}/rows")
+    molecules.rejected_spellings(spellings).write.parquet(f"{out_dir or scratch_path(spark, 'rejected_spellings')}/rows")
     return molecules.atoms(spellings)
 
 

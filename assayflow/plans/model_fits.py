@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assayflow.operators import molecules, twostage
 from assayflow.operators.cleaning import repair_nanomolar
 from assayflow.plans.assay_tables import assays
+from assayflow.plans.model_tables import top_descriptors
 from assayflow.session import scratch_path
 from assayflow.sources.tables import read_table
 
@@ -40,17 +41,30 @@ def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source:
     return twostage.panel_descriptors(rows)
 
 
+def important_descriptors(spark: SparkSession, data_dir: str, file_name: str, features: DataFrame) -> list[str]:
+    """The top names of an importance file that ``features`` has, best first."""
+    top = top_descriptors(spark, data_dir).where(F.col("file_name") == file_name)
+    ranked = top.join(features.select(F.col("descriptor").alias("feature")).distinct(), "feature", "left_semi")
+    names = list(dict.fromkeys(r["feature"] for r in ranked.orderBy("rank").collect()))
+    if not names:
+        raise ValueError(f"no top feature of {file_name!r} is a known descriptor")
+    return names
+
+
 def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None,
-                    feature_source: str = "panel", params: dict | None = None) -> DataFrame:
+                    feature_source: str = "panel", params: dict | None = None,
+                    importance_file: str | None = None) -> DataFrame:
     """Repair nanomolar affinities, prepare, fit both stages with ``learner`` on the molecule panel (or the
     external descriptors), and write test predictions, the run report and the
-    model under ``out_dir``."""
+    model under ``out_dir``. ``importance_file`` names a file of ``importance_scores``
+    whose top descriptors are used instead of all."""
     out_dir = out_dir or scratch_path(spark, f"two_stage_{learner}")
     prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared", repair=True)
     features = twostage.write_table(
         ligand_features(spark, data_dir, prepared, feature_source), f"{out_dir}/ligand_descriptors"
     )
-    fitted = twostage.fit_two_stage(prepared, features, learner, params=params, feature_source=feature_source)
+    names = important_descriptors(spark, data_dir, importance_file, features) if importance_file else None
+    fitted = twostage.fit_two_stage(prepared, features, learner, params, names, feature_source=feature_source)
     scored = twostage.write_table(fitted.transform(prepared, features), f"{out_dir}/scored")
     report = twostage.run_report(fitted, scored)
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.text(
@@ -124,6 +138,19 @@ def score_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     return twostage.write_table(scored, f"{out_dir}/predictions")
 
 
+def combine_models(spark: SparkSession, weights: dict[str, float], out_dir: str) -> None:
+    """Save one ensemble of trained models; ``weights`` maps their folders to their weights."""
+    twostage.save_ensemble(spark, {d: twostage.TwoStageFit.load(spark, d) for d in weights}, weights, out_dir)
+
+
+def score_rows_with_ensemble(spark: SparkSession, data_dir: str, ensemble_dir: str) -> DataFrame:
+    """Score every collapsed assay row with a saved ensemble."""
+    out_dir = scratch_path(spark, "ensemble_scores")
+    rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)).drop("split"), f"{out_dir}/rows")
+    features = ligand_features(spark, data_dir, rows, "panel").unionByName(ligand_features(spark, data_dir, rows, "external"))
+    features = twostage.write_table(features, f"{out_dir}/descriptors")
+    return twostage.write_table(twostage.score_ensemble(spark, ensemble_dir, rows, features), f"{out_dir}/predictions")
+
 
 def train_from_tuning_file(spark: SparkSession, data_dir: str, file_name: str, out_dir: str | None = None) -> DataFrame:
     """Train the two-stage model a tuning file describes (its learner, rounds,

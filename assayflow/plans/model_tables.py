@@ -1,6 +1,7 @@
 """Jobs over model outputs and tuning artefacts: member predictions,
 attributions, importance files, training curves and tuning files. Each takes
-(spark, data_dir) and returns a DataFrame."""
+(spark, data_dir) and returns a DataFrame. Jobs that also write files take an ``out_dir``;
+without one they use a fresh folder of the shared checkpoint location."""
 
 from __future__ import annotations
 
@@ -25,10 +26,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.regression_metrics(_preds(spark, data_dir))
 
 
-def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-model test report; one JSON document per model is written as well."""
+def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-model test report; one JSON document per model is written to ``out_dir``/reports."""
     report = predictions.run_report(_preds(spark, data_dir))
-    predictions.write_run_reports(report, f"{scratch_path(spark, 'run_reports')}/reports")
+    predictions.write_run_reports(report, f"{out_dir or scratch_path(spark, 'run_reports')}/reports")
     return report
 
 
@@ -56,19 +57,19 @@ def ensemble_gain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.ensemble_gain_report(spark, _preds(spark, data_dir))
 
 
-def build_uniform_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal weights for the reference members; the ensemble (members, weights) and its report are written."""
+def build_uniform_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Equal weights for the reference members; the weights and the report are written to ``out_dir``."""
     report = ensemble.uniform_ensemble(_preds(spark, data_dir))
     members = list(ensemble.REFERENCE_MEMBERS)
-    ensemble.write_ensemble(scratch_path(spark, "uniform_ensemble"), members, [1.0 / len(members)] * len(members), report)
+    ensemble.write_ensemble(out_dir or scratch_path(spark, "uniform_ensemble"), members, [1.0 / len(members)] * len(members), report)
     return report
 
 
-def build_tuned_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_tuned_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weights searched on validation rows, blend of test rows; the weights and the
-    blend's and members' test metrics are written."""
+    blend's and members' test metrics are written to ``out_dir``."""
     models, weights, rows = ensemble.tuned_blend(spark, _preds(spark, data_dir))
-    ensemble.write_ensemble(scratch_path(spark, "tuned_ensemble"), models, weights,
+    ensemble.write_ensemble(out_dir or scratch_path(spark, "tuned_ensemble"), models, weights,
                             ensemble.blend_report(rows, models, weights))
     return rows.select("row_id", "y_test", "y_blend")
 
@@ -81,12 +82,12 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.mean_abs_attribution(_attributions(spark, data_dir))
 
 
-def importance_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked lists; one ranked file per list (and positions when any) is written."""
+def importance_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranked lists; one ranked file per list (and positions when any) is written to ``out_dir``/tables."""
     mean_abs = importance.mean_abs_attribution(_attributions(spark, data_dir))
     rankings = importance.importance_rankings(mean_abs)
     importance.write_rankings(rankings, importance.position_importance(mean_abs),
-                              f"{scratch_path(spark, 'rankings')}/tables")
+                              f"{out_dir or scratch_path(spark, 'rankings')}/tables")
     return rankings
 
 
@@ -94,11 +95,11 @@ def position_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.position_importance(importance.mean_abs_attribution(_attributions(spark, data_dir)))
 
 
-def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row summary; the summary document is written as well."""
+def importance_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one-row summary; the summary document is written to ``out_dir``/summary."""
     a = _attributions(spark, data_dir)
     summary = importance.importance_summary(a, importance.importance_rankings(importance.mean_abs_attribution(a)))
-    importance.write_summary(summary, f"{scratch_path(spark, 'importance_summary')}/summary")
+    importance.write_summary(summary, f"{out_dir or scratch_path(spark, 'importance_summary')}/summary")
     return summary
 
 
