@@ -400,6 +400,70 @@ def smallest_rings(n: int, bonds, in_ring) -> list[int]:
     return best
 
 
+def _shortest_ring(adj: list[list[int]], a: int, b: int) -> list[int]:
+    """Atoms of a smallest ring through the ring bond a-b."""
+    before = {a: a}
+    queue = [a]
+    for v in queue:
+        for w in adj[v]:
+            if w in before or (v == a and w == b):
+                continue
+            before[w] = v
+            queue.append(w)
+        if b in before:
+            break
+    path = [b]
+    while path[-1] != a:
+        path.append(before[path[-1]])
+    return path
+
+
+def aromatic_bonds(atoms, kekule, in_ring) -> set:
+    """Bonds of aromatic rings, told from the graph and not from how the text is written, so
+    that lower-case and alternating spellings agree.
+
+    By Hueckel's rule a ring, or two rings that share a bond, is aromatic if every atom can
+    take part and they bring 4n + 2 electrons.
+    """
+    adj = _adjacency(len(atoms), kekule)
+    partner = {}
+    for (a, b), order in kekule.items():
+        if order == 2.0:
+            partner[a], partner[b] = b, a
+
+    def electrons(i: int) -> int | None:
+        element, charge = atoms[i]["element"], atoms[i]["charge"]
+        if i in partner:
+            j = partner[i]
+            if (min(i, j), max(i, j)) in in_ring:
+                return 1
+            return 0 if element == "C" and atoms[j]["element"] in ("N", "O", "S") else None
+        if element == "C":
+            return {-1: 2, 1: 0}.get(charge)
+        if element in ("N", "P", "As", "O", "S", "Se", "Te"):
+            return 2 if charge <= 0 else None
+        return 0 if element == "B" else None
+
+    rings = {}
+    for a, b in in_ring:
+        ring = _shortest_ring(adj, a, b)
+        sides = frozenset((min(p), max(p)) for p in zip(ring, ring[1:] + ring[:1]))
+        rings[sides] = {i: electrons(i) for i in ring}
+    rings = {sides: brings for sides, brings in rings.items() if None not in brings.values()}
+    rule = lambda brings: sum(brings.values()) % 4 == 2
+    found = {side for sides, brings in rings.items() if rule(brings) for side in sides}
+    sharing: dict = {}
+    for sides in rings:
+        for side in sides:
+            sharing.setdefault(side, []).append(sides)
+    for group in sharing.values():
+        for one in group:
+            for other in group:
+                if one != other and not (one | other) <= found and rule(rings[one] | rings[other]):
+                    found |= one | other
+    return found
+
+
 def describe(text: str) -> dict:
     """Everything the molecule jobs need about one spelling.
 
@@ -423,14 +487,17 @@ def describe(text: str) -> dict:
     for a, b in bonds:
         degree[a] += 1
         degree[b] += 1
+    aromatic = aromatic_bonds(atoms, kek, in_ring)
+    aromatic_atoms = {i for bond in aromatic for i in bond}
     atom_rows = [
         {"atom_index": i, "element": a["element"], "aromatic": a["aromatic"], "charge": a["charge"],
          "isotope": a["isotope"], "h_count": hs[i], "degree": degree[i], "ring_size": ring[i],
-         "chiral": a["chiral"]}
+         "chiral": a["chiral"], "in_aromatic_ring": i in aromatic_atoms}
         for i, a in enumerate(atoms)
     ]
     bond_rows = [
-        {"atom_a": a, "atom_b": b, "order": o, "kekule_order": kek[(a, b)], "in_ring": (a, b) in in_ring}
+        {"atom_a": a, "atom_b": b, "order": o, "kekule_order": kek[(a, b)], "in_ring": (a, b) in in_ring,
+         "resonance_order": 1.5 if (a, b) in aromatic else kek[(a, b)]}
         for (a, b), o in sorted(bonds.items())
     ]
     return {"valid": True, "reason": None, "n_components": components(n, bonds), "atoms": atom_rows,

@@ -99,8 +99,8 @@ def _adjacency(bonds: DataFrame) -> DataFrame:
 
 def typed_atoms(spellings: DataFrame) -> DataFrame:
     """Atoms with their bond profile and neighbour context, one row per atom."""
-    a = atom_table(spellings)
-    adj = _adjacency(bond_table(spellings))
+    a = atom_table(spellings, as_written=False)
+    adj = _adjacency(bond_table(spellings, as_written=False))
     nbr = a.select(
         "smiles", F.col("atom_index").alias("nbr"), F.col("element").alias("nbr_element"),
         F.col("aromatic").alias("nbr_aromatic"),
@@ -213,8 +213,8 @@ def descriptor_panel(spellings: DataFrame) -> DataFrame:
 def rotatable_bonds(spellings: DataFrame) -> DataFrame:
     """Strict rotatable bonds: acyclic single bonds between two non-terminal
     heavy atoms, neither of which carries a triple bond."""
-    b = bond_table(spellings)
-    a = atom_table(spellings).select("smiles", "atom_index", "degree")
+    b = bond_table(spellings, as_written=False)
+    a = atom_table(spellings, as_written=False).select("smiles", "atom_index", "degree")
     triple = b.where(F.col("order") == 3.0)
     in_triple = triple.select("smiles", F.col("atom_a").alias("atom_index")).unionByName(
         triple.select("smiles", F.col("atom_b").alias("atom_index"))
@@ -255,7 +255,7 @@ def circular_fingerprint(spellings: DataFrame, radius: int = 2, n_bits: int = 20
             F.lit(0), "element", "degree", "h_count", "charge", F.coalesce("isotope", F.lit(0)), "in_ring", "aromatic"
         ).alias("label"),
     )
-    adj = _adjacency(bond_table(spellings)).select("smiles", "atom", "nbr", "order")
+    adj = _adjacency(bond_table(spellings, as_written=False)).select("smiles", "atom", "nbr", "order")
     labels = a
     rounds = [a.select("smiles", "label")]
     for r in range(1, radius + 1):

@@ -29,6 +29,7 @@ ATOM_TYPE = T.StructType([
     T.StructField("degree", T.IntegerType()),
     T.StructField("ring_size", T.IntegerType()),
     T.StructField("chiral", T.StringType()),
+    T.StructField("in_aromatic_ring", T.BooleanType()),
 ])
 BOND_TYPE = T.StructType([
     T.StructField("atom_a", T.IntegerType()),
@@ -36,6 +37,7 @@ BOND_TYPE = T.StructType([
     T.StructField("order", T.DoubleType()),
     T.StructField("kekule_order", T.DoubleType()),
     T.StructField("in_ring", T.BooleanType()),
+    T.StructField("resonance_order", T.DoubleType()),
 ])
 SPELLING_SCHEMA = T.StructType([
     T.StructField("smiles", T.StringType()),
@@ -50,11 +52,11 @@ SPELLING_SCHEMA = T.StructType([
 _ARROW_ATOM = pa.struct([
     ("atom_index", pa.int32()), ("element", pa.string()), ("aromatic", pa.bool_()), ("charge", pa.int32()),
     ("isotope", pa.int32()), ("h_count", pa.int32()), ("degree", pa.int32()), ("ring_size", pa.int32()),
-    ("chiral", pa.string()),
+    ("chiral", pa.string()), ("in_aromatic_ring", pa.bool_()),
 ])
 _ARROW_BOND = pa.struct([
     ("atom_a", pa.int32()), ("atom_b", pa.int32()), ("order", pa.float64()),
-    ("kekule_order", pa.float64()), ("in_ring", pa.bool_()),
+    ("kekule_order", pa.float64()), ("in_ring", pa.bool_()), ("resonance_order", pa.float64()),
 ])
 _ARROW_SCHEMA = pa.schema([
     ("smiles", pa.string()), ("valid", pa.bool_()), ("reason", pa.string()),
@@ -122,18 +124,22 @@ def spelling_table(assays: DataFrame) -> DataFrame:
     return describe_spellings(complete_rows(assays))
 
 
-def atoms(spellings: DataFrame) -> DataFrame:
-    """Atom table of the valid spellings: one row per spelling and atom."""
+def atoms(spellings: DataFrame, as_written: bool = True) -> DataFrame:
+    """Atom table of the valid spellings: one row per spelling and atom. ``aromatic`` tells
+    lower-case atoms, or those in aromatic rings whatever the spelling."""
+    aromatic = F.col("a.aromatic" if as_written else "a.in_aromatic_ring").alias("aromatic")
     return (
         spellings.where("valid")
         .select("smiles", F.explode("atoms").alias("a"))
-        .select("smiles", "a.atom_index", "a.element", "a.aromatic", "a.charge", "a.isotope", "a.h_count", "a.degree")
+        .select("smiles", "a.atom_index", "a.element", aromatic, "a.charge", "a.isotope", "a.h_count", "a.degree")
     )
 
 
-def bonds(spellings: DataFrame, with_kekule: bool = False) -> DataFrame:
-    """Bond table of the valid spellings: one row per spelling and bond, atom_a < atom_b."""
-    cols = ["smiles", "b.atom_a", "b.atom_b", "b.order", "b.in_ring"]
+def bonds(spellings: DataFrame, with_kekule: bool = False, as_written: bool = True) -> DataFrame:
+    """Bond table of the valid spellings: one row per spelling and bond, atom_a < atom_b.
+    ``order`` follows the text, or is 1.5 just for bonds of aromatic rings."""
+    order = F.col("b.order" if as_written else "b.resonance_order").alias("order")
+    cols = ["smiles", "b.atom_a", "b.atom_b", order, "b.in_ring"]
     if with_kekule:
         cols.insert(4, "b.kekule_order")
     return (
