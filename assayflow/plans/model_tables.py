@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayflow.operators import curves, ensemble, importance, predictions
 from assayflow.sources import importance as importance_source
 from assayflow.sources import settings
-from assayflow.session import scratch_path
+from assayflow.session import cut_lineage, scratch_path
 from assayflow.sources.tables import read_table
 
 
@@ -84,8 +84,9 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked lists; one ranked file per list (and positions when any) is written to ``out_dir``/tables."""
-    mean_abs = importance.mean_abs_attribution(_attributions(spark, data_dir))
-    rankings = importance.importance_rankings(mean_abs)
+    # One row per feature, read again for every list: attributions are scanned once.
+    mean_abs = cut_lineage(importance.mean_abs_attribution(_attributions(spark, data_dir)))
+    rankings = cut_lineage(importance.importance_rankings(mean_abs))
     importance.write_rankings(rankings, importance.position_importance(mean_abs),
                               f"{out_dir or scratch_path(spark, 'rankings')}/tables")
     return rankings

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayflow.operators import twostage
+from assayflow.operators import external, molecules, twostage
 from assayflow.plans import model_fits, model_tables
+from assayflow.sources.assays import load_assays
 from assayflow.sources.tables import read_table
 
 
@@ -52,3 +53,31 @@ def test_reports_land_in_the_named_folder(spark, tiny, tmp_path):
     assert spark.read.json(str(tmp_path / "s" / "summary")).first()["n_samples"] == summary["n_samples"]
     with pytest.raises(Exception, match="(?i)exist"):
         model_tables.run_report(spark, tiny, str(tmp_path / "r"))
+
+
+def test_forest_does_not_depend_on_the_size_setting(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x, w = rng.normal(size=(200, 2)), rng.poisson(1.0, size=(200, 2)).astype(float)
+    rows = [(a.tolist(), d.tolist(), (d * a[0]).tolist(), (d > 0).astype(float).tolist()) for a, d in zip(x, w)]
+    units = spark.createDataFrame(rows, "x array<double>, w array<double>, s array<double>, c array<double>")
+    params = {**twostage.default_params("forest"), "n_trees": 2, "max_depth": 3, "max_bins": 20}
+    here = twostage.fit_units(units, "forest", params, 2)
+    monkeypatch.setattr(twostage, "LOCAL_FIT_MAX_CELLS", 0)
+    there = twostage.fit_units(units, "forest", params, 2)
+    assert here["edges"] == there["edges"]
+    for a, b in zip(here["trees"], there["trees"], strict=True):
+        assert a["feature"] == b["feature"] and a["threshold"] == b["threshold"]
+
+
+def test_missing_descriptors_become_exact_medians(spark, tiny):
+    """Missing descriptor values become pandas' median over the collapsed rows."""
+    collapsed = molecules.collapsed_rows(load_assays(read_table(spark, tiny, "assays"))).cache()
+    values = read_table(spark, tiny, "ligand_descriptor_values")
+    filled, _ = external.median_impute_descriptors(collapsed, values)
+    latest = external.latest_values(external.keyed_values(values))
+    raw = external.per_collapsed_values(collapsed, latest, external.descriptor_names(values)).toPandas()
+    raw["value"] = raw["value"].fillna(raw.groupby("descriptor")["value"].transform("median"))
+    keys = ["ligand_smiles", "site_sequence", "descriptor"]
+    got = filled.toPandas().set_index(keys)["value"].astype(float).sort_index()
+    want = raw.set_index(keys)["value"].astype(float).sort_index()
+    assert got.index.equals(want.index) and np.allclose(got, want, equal_nan=True)
