@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries share the same ordinary text. The toxic one also holds the
 strings that recur in toxic documents and hardly occur in ordinary ones; the other has
-neutral filler of the same length there, so that shared text costs the same in both.
+neutral filler of the same length there, so that shared text costs the same in both. None
+of these strings occurs in the shared text, where it would help both dictionaries alike.
 A short window that compresses better with the toxic dictionary holds such a string. A
 document's count of these windows, turned into a probability on labelled rows, is its
 score.
@@ -23,10 +24,12 @@ from assayflow.llm import corpus
 from assayflow.llm.language import LETTERS
 from assayflow.session import cut_lineage
 
-WINDOW_WORDS = 8
-LEVELS = (3, 9)
-#: Bytes that the toxic dictionary must save, over all levels, for a window to count.
-MIN_GAIN = 3
+WINDOW_WORDS = 5
+#: Bytes of the shortest match that the compressor uses; chance finds shorter ones.
+MATCH_BYTES = 5
+#: Bytes that the toxic dictionary must save for a window to count: the values among which
+#: labelled rows decide.
+MIN_GAINS = (1, 2, 3, 4, 5, 6)
 #: Lengths, the leading space included, of strings that can enter the toxic dictionary.
 SEGMENT_CHARS = (5, 12)
 #: A toxic string occurs in at least this share of toxic documents, this many times as
@@ -37,60 +40,67 @@ THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries and the weights that turn window counts into a probability."""
+    """Both dictionaries, the gain from which a window counts, and the weights that turn
+    window counts into a probability."""
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, ...] = (0.0,) * 5
+    min_gain: int = MIN_GAINS[0]
+    weights: tuple[float, ...] = (0.0,) * 8
 
 
 class Windows:
-    """Compares the two dictionaries over a text's windows, at two compression levels.
+    """Compares the two dictionaries over a text's windows.
 
-    The levels find different matches, so their sum misses fewer strings than either.
+    The compressor searches a binary tree, which misses no longest match.
     """
 
     def __init__(self, model: ToxicityModel):
-        pair = (model.ordinary, model.toxic)
-        self.ordinary, self.toxic = ([self._compress(d, level) for level in LEVELS] for d in pair)
+        self.ordinary, self.toxic = (self._compress(d) for d in (model.ordinary, model.toxic))
 
     @staticmethod
-    def _compress(content: bytes, level: int):
-        return zstandard.ZstdCompressor(
-            level=level, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            write_content_size=False, write_checksum=False, write_dict_id=False,
-        ).compress
-
-    def measure(self, text: str | None) -> tuple[int, int, int]:
-        """(windows, windows that gain, bytes gained in those) of a whole text."""
+    def _compress(content: bytes):
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            9, source_size=100, dict_size=len(content), min_match=MATCH_BYTES, strategy=zstandard.STRATEGY_BTLAZY2,
+            write_content_size=False, write_checksum=False, write_dict_id=False)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary).compress
+
+    def measure(self, text: str | None) -> tuple[int, list[int]]:
+        """How many windows a whole text has, and the bytes gained in those that gain."""
         words = LETTERS.findall((text or "").lower())
-        hits = gained = 0
+        gains = []
         for i in range(0, len(words), WINDOW_WORDS):
             window = f" {' '.join(words[i:i + WINDOW_WORDS])} ".encode("utf-8", "replace")
-            gain = sum(len(o(window)) - len(t(window)) for o, t in zip(self.ordinary, self.toxic))
-            if gain >= MIN_GAIN:
-                hits += 1
-                gained += gain
-        return -(-len(words) // WINDOW_WORDS), hits, gained
+            gain = len(self.ordinary(window)) - len(self.toxic(window))
+            if gain > 0:
+                gains.append(gain)
+        return -(-len(words) // WINDOW_WORDS), gains
 
 
 def measure(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``_windows``, ``_hits`` and ``_gained`` to ``docs``."""
+    """Add ``_windows`` and ``_gains`` to ``docs``."""
     shared = corpus.broadcast(docs, model)
 
-    @F.pandas_udf("_windows long, _hits long, _gained long")
+    @F.pandas_udf("_windows long, _gains array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         windows = Windows(shared.value)
         for texts in batches:
-            yield pd.DataFrame([windows.measure(t) for t in texts], columns=["_windows", "_hits", "_gained"])
+            yield pd.DataFrame([windows.measure(t) for t in texts], columns=["_windows", "_gains"])
 
     return docs.withColumn("_counts", count("text")).select("*", "_counts.*").drop("_counts")
 
 
-def _terms() -> list[Column]:
+def _terms(min_gain: int) -> list[Column]:
     """What the calibration weighs, in the order of ``ToxicityModel.weights``."""
-    n, hits, gained = (F.col(c).cast("double") for c in ("_windows", "_hits", "_gained"))
-    return [F.lit(1.0), F.log1p(hits), F.log1p(gained), F.least(hits, F.lit(2.0)), hits / F.greatest(n, F.lit(1.0))]
+    counted = F.filter("_gains", lambda g: g >= min_gain)
+    n, hits = F.col("_windows").cast("double"), F.size(counted).cast("double")
+    gained = F.aggregate(counted, F.lit(0.0), lambda total, g: total + g)
+    some = F.greatest(n, F.lit(1.0))
+    return [
+        F.lit(1.0), F.log1p(hits), F.log1p(gained), F.least(hits, F.lit(2.0)), hits / some, gained / some,
+        F.log((hits + 0.5) / (some + 5)), F.log((gained + 0.5) / (some + 5)),
+    ]
 
 
 def fit(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, ordinary_docs: int = 3000) -> ToxicityModel:
@@ -101,27 +111,36 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, ordinary_doc
     classes every text scores 0.5 or the one class's label.
     """
     rows = cut_lineage(corpus.labelled_sample(docs, labels, "toxic", {1: toxic_docs, 0: ordinary_docs}))
-    base = _ordinary_text(rows)
+    strings = _toxic_strings(rows)
+    base = _ordinary_text(rows, strings)
     # The compressor does not look for matches in a dictionary's last bytes.
-    extra = "".join(reversed(_toxic_strings(rows))).encode() + bytes(16)
+    extra = "".join(reversed(strings)).encode() + bytes(16)
     filler = bytes(1 + i % 7 for i in range(len(extra)))
     model = ToxicityModel(base + extra, base + filler)
-    sample = measure(rows, model).select("toxic", "weight", F.array(*_terms()).alias("x")).toPandas()
+    terms = F.array(*(F.array(*_terms(g)) for g in MIN_GAINS))
+    sample = measure(rows, model).select("toxic", "weight", terms.alias("x")).toPandas()
     if sample.empty:
         return model
-    x = np.array(sample["x"].tolist())
-    weights = corpus.logistic_fit(x, sample["toxic"].to_numpy(float), sample["weight"].to_numpy(float))
-    return ToxicityModel(model.toxic, model.ordinary, tuple(map(float, weights)))
-
-
-def _ordinary_text(rows: DataFrame, passages: int = 400, words: int = 8) -> bytes:
-    """Text from the middle of ordinary documents; at least one space, so that it is a dictionary."""
+    y, weight = sample["toxic"].to_numpy(float), sample["weight"].to_numpy(float)
+    fits = []
+    for i, min_gain in enumerate(MIN_GAINS):
+        x = np.array([row[i] for row in sample["x"]])
+        weights = corpus.logistic_fit(x, y, weight)
+        likely = np.abs(1 - y - corpus.sigmoid(x @ weights))
+        fits.append((-(weight * np.log(likely)).sum(), min_gain, tuple(map(float, weights))))
+    return ToxicityModel(model.toxic, model.ordinary, *min(fits)[1:])
+
+
+def _ordinary_text(rows: DataFrame, strings: list[str], passages: int = 400, words: int = 8) -> bytes:
+    """Text from the middle of ordinary documents, in passages that hold none of ``strings``;
+    at least one space, so that it is a dictionary."""
     found = (
         rows.where("toxic = 0").select("doc_id", corpus.letter_words("text").alias("w"))
         .select("doc_id", F.array_join(F.slice("w", (F.size("w") / 2).cast("int") + 1, words), " ").alias("p"))
-        .orderBy(F.xxhash64("doc_id")).limit(passages).collect()
+        .orderBy(F.xxhash64("doc_id")).collect()
     )
-    return (" " * 8 + " ".join(dict.fromkeys(r["p"] for r in found)) + " ").encode()
+    clean = [p for p in dict.fromkeys(r["p"] for r in found) if not any(s in f" {p} " for s in strings)]
+    return (" " * 8 + " ".join(clean[:passages]) + " ").encode()
 
 
 def _toxic_strings(rows: DataFrame) -> list[str]:
@@ -168,10 +187,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts are scored like a text without any toxic window. Columns of the
     same names are replaced; repeated rows get equal results.
     """
-    total = sum((F.lit(w) * t for w, t in zip(model.weights, _terms())), F.lit(0.0))
+    total = sum((F.lit(w) * t for w, t in zip(model.weights, _terms(model.min_gain))), F.lit(0.0))
     return (
         measure(corpus.without(docs, "score", "predicted"), model)
         .withColumn("score", 1 / (1 + F.exp(-total)))
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-        .drop("_windows", "_hits", "_gained")
+        .drop("_windows", "_gains")
     )

@@ -50,6 +50,24 @@ def test_held_out_accuracy(judged, module, label):
     assert module.score(docs, empty).where("score != 0.5").count() == 0
 
 
+def test_insults_that_ordinary_texts_quote_are_found(spark):
+    """Made-up prose; some ordinary rows also hold a made-up insult, once."""
+    r = random.Random(8)
+    syllables = [a + b for a, b in itertools.product("bdfglmnprst", ("a", "en", "is", "or", "u"))]
+    rows = []
+    for i in range(900):
+        words = ["".join(r.choice(syllables) for _ in range(r.randint(1, 4))) for _ in range(60)]
+        toxic = int(i % 5 == 0)
+        for at in (5, 20, 31, 45) if toxic else (31,) if i % 40 == 1 else ():
+            words[at] = "scoundrelish"
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert b"scoundrel" in model.toxic and b"scoundrel" not in model.ordinary
+    found = toxicity.score(docs, model).where(corpus.held_out(F.col("doc_id"))).toPandas()
+    assert found["predicted"][found["toxic"] == 1].mean() > 0.9 and found["predicted"][found["toxic"] == 0].mean() < 0.05
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     x = np.random.default_rng(3).normal(size=(400, 16)).astype(np.float32)
     x[7] = x[3]
