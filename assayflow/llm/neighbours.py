@@ -100,11 +100,15 @@ def _buckets(hashing: Hashing, all_probes: bool) -> Column:
 
 
 def _usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """Ids and vectors that have a direction: all parts finite, not all of them zero."""
+    """Different ids and vectors that have a direction: all parts finite, not all of them zero.
+
+    Repeated rows go here, so that they take no places among a block's nearest rows.
+    """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     return (
         vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v"))
         .where(F.coalesce(F.forall("v", finite) & F.exists("v", lambda x: x != 0), F.lit(False)))
+        .dropDuplicates(["id", "v"])
     )
 
 

@@ -89,6 +89,18 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert few.count() == 2
 
 
+def test_repeated_vectors_take_no_places(spark):
+    x = np.random.default_rng(6).normal(size=(60, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 6, "vec_id long, embedding array<double>")
+    one_bucket = neighbours.Hashing(tables=1, directions=1, width=1e6, probes=3)
+    found = neighbours.nearest(df, df.where("vec_id < 5"), 5, hashing=one_bucket).toPandas()
+    y = x / np.linalg.norm(x, axis=1)[:, None]
+    for q in range(5):
+        near = y @ y[q]
+        near[q] = -2
+        assert found[found["query_id"] == q].sort_values("rank")["vec_id"].tolist() == np.argsort(-near)[:5].tolist()
+
+
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     r = random.Random(2)
     texts = [" ".join(r.choices("abcdefghijklmnopqrstuvwxyz", [1 / i for i in range(1, 27)], k=r.randint(1, 30))) for _ in range(500)]
