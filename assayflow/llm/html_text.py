@@ -3,7 +3,8 @@
 Markup is stripped so that every block element becomes a line. The text lengths of a few
 neighbouring lines are summed in a sliding window; where the sum surges, the article
 starts, and where it dives to nothing, it ends. Links add nothing to the sums, and lines of
-menus, notices and other page furniture, told by their elements, count as empty.
+menus, notices and other page furniture, told by their elements, count as empty. Elements
+that mark an article only change how much a line weighs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from assayflow.session import ship_package
 WINDOW_LINES = 3
 #: Characters in a window from which on an article can start.
 SURGE_CHARS = 80
+#: What a character counts inside and outside articles, on pages that mark any.
+INSIDE_WEIGHT, OUTSIDE_WEIGHT = 2, 0.25
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
@@ -111,36 +114,43 @@ def lines(page: str) -> list[Line]:
     return found
 
 
-def article_lines(lengths: np.ndarray, surge: int) -> np.ndarray:
+def article_lines(lengths: np.ndarray, marked: np.ndarray, surge: int) -> np.ndarray:
     """Which lines lie between a surge of the window sums and the next dive.
 
-    A dive is a window without text. If no window reaches ``surge``, the region with the
-    largest sum is taken, so a short article is not lost.
+    A dive is a window without text. Lines in and outside ``marked`` elements have window
+    sums of their own, so that neither surges by its neighbours' text. If no window reaches
+    ``surge``, the region with the largest sum is taken, so a short article is not lost.
     """
     keep = np.zeros(len(lengths), bool)
-    filled = np.flatnonzero(lengths > 0)
-    if not len(filled):
-        return keep
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, int))[WINDOW_LINES - 1:]
-    regions = np.split(filled, np.flatnonzero(np.diff(filled) > WINDOW_LINES) + 1)
-    peaks = [sums[r[0]:r[-1] + 1].max() for r in regions]
-    for r, peak in zip(regions, peaks):
-        if peak >= min(surge, max(peaks)):
-            keep[r[0]:r[-1] + 1] = True
+    regions = []
+    for part in (marked, ~marked):
+        own = np.where(part, lengths, 0)
+        filled = np.flatnonzero(own)
+        if len(filled):
+            sums = np.convolve(own, np.ones(WINDOW_LINES))[WINDOW_LINES - 1:]
+            for r in np.split(filled, np.flatnonzero(np.diff(filled) > WINDOW_LINES) + 1):
+                span = slice(r[0], r[-1] + 1)
+                regions.append((sums[span].max(), span, part))
+    enough = min([surge, max((peak for peak, _, _ in regions), default=surge)])
+    for peak, span, part in regions:
+        if peak >= enough:
+            keep[span] |= part[span]
     return keep
 
 
 def extract(page: str | None) -> str:
     """Main text of a whole page: its blocks, divided by empty lines; empty if there is none.
 
-    Where the page marks an article, lines outside it count as empty, and any text inside
-    is a surge.
+    Where the page marks an article, text inside weighs more than text outside, but a story
+    outside still surges: the marked elements may be mere teasers.
     """
     found = lines(page or "")
-    marked = any(x.in_article and not x.furniture for x in found)
-    furniture = np.array([x.furniture or marked and not x.in_article for x in found], bool)
-    plain = np.array([max(1, x.plain) if marked else x.plain for x in found], int)
-    keep = article_lines(np.where(furniture, 0, plain), 1 if marked else SURGE_CHARS)
+    furniture = np.array([x.furniture for x in found], bool)
+    marked = np.array([x.in_article for x in found], bool)
+    lengths = np.array([x.plain for x in found], float)
+    if (marked & ~furniture).any():
+        lengths = np.where(marked, np.maximum(lengths, 1) * INSIDE_WEIGHT, lengths * OUTSIDE_WEIGHT)
+    keep = article_lines(np.where(furniture, 0, lengths), marked, SURGE_CHARS)
     return "\n\n".join(x.text for x, k, f in zip(found, keep, furniture) if k and not f)
 
 

@@ -110,3 +110,12 @@ def test_main_text(spark):
     assert len(blocks) == 3 and blocks[1] == "Short."
     assert (got[3]["text"], got[4]["text"], got[5]["text"]) == ("", "", "only é")
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
+def test_a_story_outside_teaser_articles_is_found():
+    story = ["A paragraph of the story, long enough to be read. " * 8 + str(i) for i in range(4)]
+    teasers = "".join(f"<article><h3><a href={i}>Other {i}</a></h3><p>Read on.</p></article>" for i in range(3))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in story)}</div><div>{teasers}</div></body>"
+    assert html_text.extract(page) == "\n\n".join(story)
+    # Short text beside a marked article stays out.
+    assert html_text.extract(f"<div>All prices include taxes.</div><article><p>{story[0]}</p></article>") == story[0]
