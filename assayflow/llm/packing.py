@@ -31,8 +31,8 @@ class WordCache:
     The tokenizer drops white space, ignores case and never joins characters across
     white space, so a text's ids are those of its words in order. New words are encoded
     together, divided by a sign that always has one id of its own. Texts in which Python
-    and the tokenizer may disagree on case, white space or composed characters are
-    encoded as they are.
+    and the tokenizer may disagree on case, white space or composed characters, and those
+    that hold one of its control strings, are encoded as they are.
     """
 
     #: Characters that are plain letters, signs or white space to both sides.
@@ -43,7 +43,7 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.control = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.divider = self._encode([self.DIVIDER])[0]
         self.by_words = len(self.divider) == 1 and self._words_are_independent()
         self.known: dict[str, bytes] = {}
@@ -59,7 +59,8 @@ class WordCache:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
         out: list[bytes | None] = [None] * len(texts)
-        words = {i: t.lower().split() for i, t in enumerate(texts) if self.by_words and self.SIMPLE.issuperset(t)}
+        simple = lambda t: self.SIMPLE.issuperset(t) and not any(c in t.lower() for c in self.control)
+        words = {i: t.lower().split() for i, t in enumerate(texts) if self.by_words and simple(t)}
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list(dict.fromkeys(w for ws in words.values() for w in ws if w not in self.known))

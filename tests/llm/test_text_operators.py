@@ -17,7 +17,6 @@ def test_packed_pieces_hold_every_id_once(spark, documents, tokenizers):
 
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     distinct = documents.dropDuplicates(["doc_id"])
     packed = packing.pack(distinct, path, 256).toPandas()
     assert packed["sequence_id"].is_unique and (packed["offset"] == 0).all()
@@ -39,6 +38,17 @@ def test_word_cache_equals_the_tokenizer(tokenizers):
     assert cache.by_words and cache.encode(odd) == want and cache.encode(odd) == want
 
 
+def test_control_strings_get_the_ids_of_an_untouched_tokenizer(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        cache = packing.WordCache(f.read())
+    texts = ["a <|endoftext|> b", "a <|EndOfText|> b", "x<|startoftext|>y", "a b"]
+    want = [np.array(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert cache.by_words and cache.encode(texts) == want and cache.encode(texts) == want
+
+
 def _plain_viterbi(word: str, v: pieces.Vocabulary) -> float:
     """Best total score by trying every cut."""
     score = {p: v.scores[i] for i, p in enumerate(v.pieces) if p}
