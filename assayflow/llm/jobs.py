@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm import chat, corpus, html_text, language, neighbours, packing, pieces, quality, search, simhash, toxicity
+from assayflow.llm import chat, corpus, html_text, language, neighbours, packing, pieces, quality, repeats, search, simhash, toxicity
 from assayflow.session import ship_package
 from assayflow.sources.tables import read_table
 
@@ -95,6 +95,18 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the strongest one, and digests of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return repeats.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     conv, n, loss, size, turns_hash, loss_hash = None, 0, 0, 0, None, None
