@@ -4,6 +4,8 @@ bounded hash samples, word arrays, and a helper for clashing column names."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,25 @@ def letter_words(text: str | Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")), " ")
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between ASCII white space of all texts in one array, and where each text begins."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    words, offsets = pieces.flatten(), pieces.offsets.to_numpy()
+    real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+    return words.filter(pa.array(real)), np.r_[0, np.cumsum(real)][offsets - offsets[0]]
+
+
+def spread_join(many: DataFrame, one: DataFrame, key: str, row: str, parts: int = 16) -> DataFrame:
+    """Join ``many`` rows to the single row of ``one`` with their ``key``.
+
+    Rows of a common key are spread over ``parts`` tasks by their column ``row``, and every
+    row of ``one``, which must be narrow, goes to each of these.
+    """
+    many = many.withColumn("_part", F.pmod(F.xxhash64(row), F.lit(parts)))
+    one = one.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return many.join(one, [key, "_part"]).drop("_part")
+
+
 def class_sample(rows: DataFrame, key: str, label: str, sizes: dict | int) -> DataFrame:
     """About so many rows of each label, all rows of a smaller class, with a ``weight``.
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm import chat, corpus, html_text, language, neighbours, packing, pieces, quality, repeats, search, simhash, toxicity
+from assayflow.llm import chat, corpus, html_text, language, minhash, neighbours, packing, pieces, quality, repeats, search, simhash, toxicity
 from assayflow.session import ship_package
 from assayflow.sources.tables import read_table
 
@@ -95,6 +95,11 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def shared_shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have at least four fifths of their word shingles in common."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Periodic runs of every text: their number, the strongest one, and digests of all runs and of the collapsed text."""
     lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from assayflow.llm.corpus import split_words
 from assayflow.session import ship_package
 
 #: Times a run repeats its period at least, and its smallest length in words.
@@ -145,14 +146,6 @@ def _rotated(codes: np.ndarray, start: int, period: int) -> int:
     return 0
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words between ASCII white space of all texts in one array, and where each text begins."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    words, offsets = pieces.flatten(), pieces.offsets.to_numpy()
-    real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    return words.filter(pa.array(real)), np.r_[0, np.cumsum(real)][offsets - offsets[0]]
-
-
 def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about WORDS_AT_ONCE words."""
     a = 0

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from assayflow.llm import jobs, repeats, spelling
+from assayflow.llm import corpus, jobs, repeats, spelling
 
 
 def plain_runs(words: list[str], exponent: int, least: int) -> list[tuple[int, int, int]]:
@@ -39,7 +39,7 @@ def test_runs_equal_a_plain_search(exponent, least):
                 p = 1 + (n - a) // chosen.randint(3, 8)
                 words = [words[i] if i < a else words[a + (i - a) % p] for i in range(n)]
             texts.append(" " + "\t".join(words))
-        got = repeats.text_runs(*repeats.split_words(pa.array(texts)), exponent, least)
+        got = repeats.text_runs(*corpus.split_words(pa.array(texts)), exponent, least)
         assert got == [plain_runs(t.split(), exponent, least) for t in texts]
 
 
