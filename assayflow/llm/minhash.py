@@ -5,20 +5,21 @@ shingle that comes first in one of as many random orders, so two documents' sign
 differ in about as large a part of their codes as their sets do. Signatures are cut
 into chunks. If two of them differ in at most ``max_distance`` codes, then by the
 pigeonhole principle some chunk differs in at most ALLOWED. Every way of leaving so many
-codes out of a chunk is a key, so all these pairs meet. Links are confirmed on the full sets.
+codes out of a chunk is a key, so all these pairs meet.
 
-Thousands of near copies may meet under a key. They are not all paired: each is first
-compared with the one that comes first. Where that leaves documents in different groups
-although their signatures are near, further rounds compare them, nearest first and more in
-each round, until all such pairs were tested or joined.
+Thousands of near copies may meet under a key, and they are not all paired. Links that
+connect near signatures form regions; every text then goes to its region once, where the
+full sets decide which documents are linked. A region too large for a task is cut into
+blocks, and each two blocks are compared by a task.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -34,12 +35,12 @@ SHINGLE_WORDS = 4
 MIN_SHARE = 80
 CODES, CHUNKS, ALLOWED = 32, 8, 1
 SEED = 7
-#: Partners that a document is compared with by round: the first near one, a few, more, then all that are left.
-ROUNDS = (0, 4, 64, 1 << 62)
-#: Up to so many document ids (8 bytes each) are sent to every task.
-BROADCAST_ROWS = 1 << 21
-#: Pairs of one document that share a task when links are confirmed.
-PAIRS_AT_ONCE = 1024
+#: Shingles whose documents are compared in one task; each document counts at least LEAST_WEIGHT.
+BLOCK_SHINGLES, LEAST_WEIGHT = 1 << 20, 256
+#: Up to so many rows (a signature of 64 bytes each) are sent to every task.
+BROADCAST_ROWS = 1 << 18
+
+NONE = np.zeros(0, np.int64)
 
 
 def max_distance(chunks: int = CHUNKS, allowed: int = ALLOWED) -> int:
@@ -119,32 +120,25 @@ def keyed(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "codes").mapInArrow(spell, "key long, node long, brief binary")
 
 
-def pairs_of_key(node: np.ndarray, root: np.ndarray, brief: np.ndarray, partners: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs to confirm among documents (sorted by ``node``) that share a key and are in the groups ``root``.
+def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that connect what belongs together among 0..n-1, found group by group.
 
-    Without ``partners``, every document is paired with the first one near it. Else those
-    outside the largest group are paired with their nearest ``partners`` in other groups.
+    ``linked`` says which of some numbers a number is linked with. Each is only compared
+    with those that no group has taken yet.
     """
-    limit = max_distance()
-    if not partners:
-        left = np.arange(len(node))
-        while len(left) > 1:
-            near = (brief[left] != brief[left[0]]).sum(1) <= limit
-            near[0] = False
-            yield np.full(near.sum(), node[left[0]]), node[left[near]]
-            left = left[1:][~near[1:]]
-        return
-    groups, size = np.unique(root, return_counts=True)
-    for x in np.flatnonzero(root != groups[np.argmax(size)]).tolist():
-        away = np.flatnonzero(root != root[x])
-        distance = (brief[away] != brief[x]).sum(1)
-        away, distance = away[distance <= limit], distance[distance <= limit]
-        found = node[away[np.argsort(distance, kind="stable")[:partners]]]
-        yield np.full(len(found), node[x]), found
-
-
-def untested_pairs(met: DataFrame, partners: int) -> DataFrame:
-    """Distinct pairs (a, b) of ``pairs_of_key`` for all keys of ``met`` (key, node, root, brief)."""
+    left = np.arange(n)
+    while len(left) > 1:
+        queue, left = [int(left[0])], left[1:]
+        while queue and len(left):
+            x = queue.pop()
+            found = linked(x, left)
+            yield x, left[found]
+            queue.extend(left[found].tolist())
+            left = left[~found]
+
+
+def links_by_key(rows: DataFrame, connect: Callable[[pa.Table], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+    """Links (``a``, ``b``) between nodes that share a ``key``; ``connect`` takes all rows of one key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -157,72 +151,84 @@ def untested_pairs(met: DataFrame, partners: int) -> DataFrame:
             key = held["key"].to_numpy()
             # The last key may go on in the next batch.
             stop = len(key) if batch is None else int(np.searchsorted(key, key[-1]))
-            done, held = held.slice(0, stop), held.slice(stop)
-            node, root = done["node"].to_numpy(), done["root"].to_numpy()
-            brief = np.frombuffer(b"".join(done["brief"].to_pylist()), np.uint8).reshape(-1, CODES)
-            edges = np.r_[np.flatnonzero(np.r_[True, key[1:stop] != key[:stop - 1]]), stop].tolist() if stop else []
-            pairs = [p for a, b in zip(edges, edges[1:]) for p in pairs_of_key(node[a:b], root[a:b], brief[a:b], partners)]
-            if pairs:
-                a, b = (np.concatenate(side) for side in zip(*pairs))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            edges = [*np.flatnonzero(np.r_[stop > 0, key[1:stop] != key[:max(stop, 1) - 1]]).tolist(), stop]
+            a, b = [NONE], [NONE]
+            for start, end in zip(edges, edges[1:]):
+                group = held.slice(start, end - start)
+                node = group["node"].to_numpy()
+                for x, found in connect(group):
+                    a.append(np.full(len(found), node[x]))
+                    b.append(node[found])
+            held = held.slice(stop)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    rows = met.select("key", "node", "root", "brief").repartition("key").sortWithinPartitions("key", "node")
-    return rows.mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, size: int = SHINGLE_WORDS, share: int = MIN_SHARE) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose full shingle sets have ``share`` percent in common.
+def _briefs(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint8).reshape(-1, CODES)
 
-    ``texts`` has ``node`` and ``text``. The pairs of one document are confirmed
-    together; where they are many, several tasks share them.
-    """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_AT_ONCE).alias("parts"))
-    second = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
-    second = second.join(texts.withColumnRenamed("node", "b"), "b").select("a", "part", "b", "text")
-    first = parts.join(texts.withColumnRenamed("node", "a"), "a")
-    first = first.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "text")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, own = None, []
-        for batch in batches:
-            linked = []
-            for a, b, shingles in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), shingle_sets(batch["text"], size)):
-                if b is None:
-                    at, own = a, [*(own if a == at else []), shingles]
-                    continue
-                for other in own:
-                    both = len(np.intersect1d(other, shingles, assume_unique=True))
-                    if 100 * both >= share * (len(other) + len(shingles) - both):
-                        linked.append((a, b))
-                        break
-            a, b = zip(*linked) if linked else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    return first.union(second).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
+
+def near_signatures(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Links between rows whose signatures are within the distance."""
+    brief, limit = _briefs(rows), max_distance()
+    return spanning_links(len(brief), lambda x, others: (brief[others] != brief[x]).sum(1) <= limit)
+
+
+def alike(size: int, share: int) -> Callable[[pa.Table], Iterator[tuple[int, np.ndarray]]]:
+    """Links between rows whose full shingle sets have ``share`` percent in common, of those with near signatures."""
+
+    def connect(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        brief, limit = _briefs(rows), max_distance()
+        sets = list(shingle_sets(rows["text"].combine_chunks(), size))
+        n = np.array([len(x) for x in sets])
+        start = np.cumsum(n) - n
+        known, number = np.unique(np.concatenate(sets), return_inverse=True)
+        marked = np.zeros(len(known), bool)
+
+        def linked(x: int, others: np.ndarray) -> np.ndarray:
+            found = (brief[others] != brief[x]).sum(1) <= limit
+            near = others[found]
+            if len(near):
+                own = number[start[x]:start[x] + n[x]]
+                marked[own] = True
+                ends = np.cumsum(n[near])
+                every = np.arange(ends[-1]) + np.repeat(start[near] - ends + n[near], n[near])
+                both = np.add.reduceat(marked[number[every]], ends - n[near], dtype=np.int64)
+                marked[own] = False
+                found[found] = 100 * both >= share * (n[x] + n[near] - both)
+            return found
+
+        return spanning_links(len(sets), linked)
+
+    return connect
 
 
 def link_groups(nodes: DataFrame, docs: DataFrame, size: int = SHINGLE_WORDS, share: int = MIN_SHARE) -> DataFrame:
-    """``node`` and ``root``, the smallest node reachable over links, for all nodes with a link.
+    """``node`` and ``root``, the smallest node reachable over links, for all nodes that reach a smaller one.
 
-    ``nodes`` has ``node``, a doc_id of ``docs``, and ``codes``.
+    ``nodes`` has ``node``, a doc_id of ``docs``, its ``n_shingles`` and ``codes``.
     """
     met = keyed(nodes).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
-    met = cut_lineage(met)
-    known = met.select("node").distinct()
-    known = F.broadcast(known) if known.count() <= BROADCAST_ROWS else known
-    texts = cut_lineage(docs.select(F.col("doc_id").alias("node"), "text").join(known, "node"))
-    tested = links = roots = None
-    for partners in ROUNDS:
-        if roots is None:
-            grouped = met.withColumn("root", F.col("node"))
-        else:
-            grouped = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = untested_pairs(grouped, partners)
-        pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        found = cut_lineage(confirmed(pairs, texts, size, share))
-        tested, links = (pairs, found) if tested is None else (tested.union(pairs), links.union(found))
-        roots = connected_components(links)
-    return roots
+    regions = connected_components(links_by_key(met, near_signatures)).withColumnRenamed("root", "region")
+    regions = regions.union(regions.select("region", "region").distinct())
+    members = cut_lineage(nodes.join(regions, "node"))
+    # A large region is cut into blocks, and each pair of blocks is a task of its own.
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    blocks = members.groupBy("region").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    placed = spread_join(members, blocks, "region", "node").select(
+        "node", "region", "codes", "blocks", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    placed = placed.where("blocks = 1 or block != other").select(
+        F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "node", "codes")
+    placed = F.broadcast(placed) if members.count() <= BROADCAST_ROWS and placed.count() <= BROADCAST_ROWS else placed
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(placed, "node")
+
+    @F.pandas_udf("binary")
+    def brief(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda c: np.frombuffer(c, np.uint16).astype(np.uint8).tobytes())
+
+    return connected_components(links_by_key(texts.select("key", "node", brief("codes").alias("brief"), "text"), alike(size, share)))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, share: int = MIN_SHARE) -> DataFrame:
@@ -236,7 +242,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, share: int = MIN
     """
     hashed = cut_lineage(signatures(docs, size))
     # Equal sets are one node, named by its smallest doc_id.
-    nodes = cut_lineage(hashed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.first("codes").alias("codes")))
+    nodes = cut_lineage(hashed.where("n_shingles > 0").groupBy("content").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("codes").alias("codes")))
     roots = link_groups(nodes, docs, size, share)
     named = nodes.select("content", "node").join(roots, "node", "left").select("content", F.coalesce("root", "node").alias("component_id"))
     full = spread_join(hashed.where("n_shingles > 0").select("doc_id", "n_shingles", "content"), named, "content", "doc_id")
