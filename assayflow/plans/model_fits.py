@@ -10,7 +10,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.operators import molecules, twostage
+from assayflow.functions.text import normalize_sequence
+from assayflow.operators import molecules, screening, twostage
 from assayflow.operators.cleaning import repair_nanomolar
 from assayflow.plans.assay_tables import assays
 from assayflow.plans.model_tables import top_descriptors
@@ -138,6 +139,19 @@ def score_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     return twostage.write_table(scored, f"{out_dir}/predictions")
 
 
+def screen_unmeasured_pairs(spark: SparkSession, data_dir: str, model_dir: str, k: int = 100) -> DataFrame:
+    """Per active-site variant, the ``k`` molecules never measured on it that a saved model predicts to bind best."""
+    fitted = twostage.TwoStageFit.load(spark, model_dir)
+    out_dir = scratch_path(spark, "screening")
+    rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)).drop("split"), f"{out_dir}/rows")
+    features = ligand_features(spark, data_dir, rows, fitted.meta.get("feature_source", "panel"))
+    spelling = rows.groupBy("LigandID").agg(F.min("ligand_smiles").alias("spelling"))
+    measured = rows.select("LigandID", normalize_sequence("site_sequence").alias("sequence"))
+    best = screening.best_unmeasured(
+        fitted.score_ligands(rows, features).join(spelling, "LigandID"), fitted.score_sequences(rows), measured, k)
+    return twostage.write_table(best, f"{out_dir}/candidates")
+
+
 def combine_models(spark: SparkSession, weights: dict[str, float], out_dir: str) -> None:
     """Save one ensemble of trained models; ``weights`` maps their folders to their weights."""
     twostage.save_ensemble(spark, {d: twostage.TwoStageFit.load(spark, d) for d in weights}, weights, out_dir)
