@@ -10,8 +10,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.functions.text import normalize_sequence
-from assayflow.operators import molecules, screening, twostage
+from assayflow.functions.text import normalize_sequence, utc
+from assayflow.operators import molecules, screening, training_store, twostage
 from assayflow.operators.cleaning import repair_nanomolar
 from assayflow.plans.assay_tables import assays
 from assayflow.plans.model_tables import top_descriptors
@@ -35,6 +35,22 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_table(spark, data_dir)
 
 
+def refresh_training_set(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the assay exports to a stored training table, one UTC month of arrival after another.
+
+    Months that ``store`` already holds are passed over, so the job can be stopped and
+    started again, or run whenever a month is complete.
+    """
+    if store is None:
+        store = scratch_path(spark, "training_store")
+        training_store.create(spark, store)
+    month = F.to_date(F.date_trunc("month", utc("loaded_at")))
+    rows = assays(spark, data_dir)
+    for r in rows.select(month.alias("month")).distinct().orderBy("month").collect():
+        training_store.apply_batch(spark, store, r["month"], rows.where(month == F.lit(r["month"])), scratch_path(spark, "training_version"))
+    return training_store.current(spark, store)
+
+
 def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source: str) -> DataFrame:
     """Ligand descriptors in long form: the molecule panel, or the external table."""
     if source == "external":
