@@ -3,7 +3,7 @@
 import os
 import random
 import re
-
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -129,3 +129,36 @@ def test_a_story_outside_teaser_articles_is_found():
     assert html_text.extract(page) == "\n\n".join(story)
     # Short text beside a marked article stays out.
     assert html_text.extract(f"<div>All prices include taxes.</div><article><p>{story[0]}</p></article>") == story[0]
+
+
+def test_adverts_do_not_tear_an_article_apart():
+    long = "A paragraph that is long enough to be the article. " * 4
+    adverts = "".join(f"<aside>Buy {i}</aside>" for i in range(5))
+    page = f"<article><h1>News</h1>{adverts}<p>{long}</p>{adverts}<p>The end.</p></article><footer>Imprint</footer>"
+    assert html_text.extract(page) == f"News\n\n{long.strip()}\n\nThe end."
+
+
+def test_a_form_around_the_page_is_no_furniture():
+    long = "A paragraph that is long enough to be the article. " * 4
+    assert html_text.extract(f"<form><p>{long}</p><input></form>") == long.strip()
+    assert html_text.extract(f"<p>{long}</p><form>Your name <input></form>") == long.strip()
+
+
+def test_broken_pages_take_linear_time():
+    broken = ["<script ", "<a ", "<div>", "<div><i></b></p>", "<a title=\"", "<a '\">", "<!-", "<!x", "</", "<", "<a b='>\">", "<p class=class "]
+    for piece in broken:
+        n = 1_000_000 // len(piece)
+        started = time.process_time()
+        for page in (piece * n, piece * n + ">", piece * n + "'\">"):
+            html_text.extract(page)
+        assert time.process_time() - started < 30, piece
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<p>", "</p>", "<a href='>'>", "</a>", "<b>", "<!-- x -->", "<script>", "</script>", "text ", "&amp;", "<", ">", '"', "<br/>", "<nav>", "</nav>"]), max_size=25))
+def test_tags_and_text_make_up_the_page(pieces_of_page):
+    page, at = "".join(pieces_of_page), 0
+    for start, stop, name, closing, attributes in html_text.tags(page):
+        assert at <= start < stop <= len(page) and page[start] == "<"
+        assert not name or page[start:stop].lower().startswith(("</" if closing else "<") + name)
+        at = stop
