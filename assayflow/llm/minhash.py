@@ -39,6 +39,8 @@ SEED = 7
 BLOCK_SHINGLES, LEAST_WEIGHT = 1 << 20, 256
 #: Up to so many rows (a signature of 64 bytes each) are sent to every task.
 BROADCAST_ROWS = 1 << 18
+#: Up to so many links (16 bytes each) are followed in one task.
+LINKS_TOGETHER = 1 << 20
 
 NONE = np.zeros(0, np.int64)
 
@@ -210,7 +212,7 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int = SHINGLE_WORDS, sh
     ``nodes`` has ``node``, a doc_id of ``docs``, its ``n_shingles`` and ``codes``.
     """
     met = keyed(nodes).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
-    regions = connected_components(links_by_key(met, near_signatures)).withColumnRenamed("root", "region")
+    regions = connected_components(links_by_key(met, near_signatures), LINKS_TOGETHER).withColumnRenamed("root", "region")
     regions = regions.union(regions.select("region", "region").distinct())
     members = cut_lineage(nodes.join(regions, "node"))
     # A large region is cut into blocks, and each pair of blocks is a task of its own.
@@ -228,7 +230,7 @@ def link_groups(nodes: DataFrame, docs: DataFrame, size: int = SHINGLE_WORDS, sh
     def brief(codes: pd.Series) -> pd.Series:
         return codes.map(lambda c: np.frombuffer(c, np.uint16).astype(np.uint8).tobytes())
 
-    return connected_components(links_by_key(texts.select("key", "node", brief("codes").alias("brief"), "text"), alike(size, share)))
+    return connected_components(links_by_key(texts.select("key", "node", brief("codes").alias("brief"), "text"), alike(size, share)), LINKS_TOGETHER)
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, share: int = MIN_SHARE) -> DataFrame:
