@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from assayflow.operators.molecules import atoms as atom_table
 from assayflow.operators.molecules import bonds as bond_table
-from assayflow.operators.molecules import molecular_weight
+from assayflow.operators.molecules import ligand_identity, molecular_weight
+from assayflow.session import cut_lineage
 
 PANEL = ("MolWt", "MolLogP", "NumHDonors", "NumHAcceptors", "TPSA", "NumRotatableBonds")
 
@@ -274,3 +275,17 @@ def circular_fingerprint(spellings: DataFrame, radius: int = 2, n_bits: int = 20
     return all_labels.groupBy("smiles").agg(
         F.sort_array(F.collect_set(F.pmod("label", F.lit(n_bits)).cast("int"))).alias("bits")
     ).select("smiles", "bits", F.size("bits").alias("n_bits_set"))
+
+
+def panel_per_ligand(spellings: DataFrame) -> DataFrame:
+    """The six descriptors of every molecule, with its smallest spelling and how many it has.
+
+    Descriptors come from the molecule graph, so any spelling gives the same ones and only
+    the smallest is worked on. What can't be computed is null.
+    """
+    ligands = cut_lineage(ligand_identity(spellings).groupBy("LigandID").agg(
+        F.min("smiles").alias("spelling"), F.count_distinct("smiles").alias("n_spellings")))
+    chosen = spellings.join(ligands.select(F.col("spelling").alias("smiles")), "smiles", "left_semi")
+    panel = descriptor_panel(chosen).withColumnRenamed("smiles", "spelling")
+    return ligands.join(panel, "spelling", "left").select(
+        "spelling", "n_spellings", "MolWt", "MolLogP", "NumHDonors", "NumHAcceptors", "TPSA", "NumRotatableBonds")

@@ -127,6 +127,22 @@ def _ligand_values(prepared: DataFrame, features: DataFrame, names: list[str]) -
     )
 
 
+def leak_free_features(prepared: DataFrame, features: DataFrame, names: list[str]) -> tuple[DataFrame, dict]:
+    """Descriptors and sequence deltas of all ``prepared`` rows, and what was learned for them.
+
+    Medians that replace unusable descriptor values, and the reference sequence, come from
+    rows whose split is 'train'. Scoring needs the same ``reference`` and ``medians``.
+    """
+    train = prepared.where("split = 'train'")
+    learned = {"reference": replicates.reference_value(train), "medians": ligand_medians(train, features, names)}
+    ligands = ligand_matrix(prepared, features, names, learned["medians"])
+    deltas = sequence_matrix(prepared, learned["reference"]).withColumnRenamed("x", "deltas")
+    rows = prepared.withColumn("sequence", normalize_sequence("site_sequence")).join(ligands, "LigandID").join(deltas, "sequence")
+    values = [F.col("x")[i].alias(n) for i, n in enumerate(names)]
+    return rows.select(
+        "ligand_smiles", "site_sequence", "split", "binding_affinity", F.lit(learned["reference"]).alias("ref_seq"), *values, "deltas"), learned
+
+
 def ligand_matrix(prepared: DataFrame, features: DataFrame, names: list[str], medians: dict) -> DataFrame:
     """LigandID, x (imputed descriptor values in ``names`` order)."""
     vals = _ligand_values(prepared, features, names)

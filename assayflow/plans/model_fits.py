@@ -35,6 +35,26 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_table(spark, data_dir)
 
 
+#: Columns of the feature table that come from the external descriptor table.
+EXTERNAL_DESCRIPTORS = (
+    "xd_dipole", "xd_volume", "xd_pka_acid", "xd_pka_base", "xd_solubility", "xd_flex_index", "xd_batch_flag", "xd_unused",
+)
+
+
+def prepare_leak_free_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature table of all collapsed rows, with medians and reference sequence of the training rows alone.
+
+    Both are stored as JSON in ``out_dir``/learned, the table in ``out_dir``/features.
+    """
+    out_dir = out_dir or scratch_path(spark, "leak_free")
+    rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)), f"{out_dir}/rows")
+    external = twostage.external_descriptors(read_table(spark, data_dir, "ligand_descriptor_values"))
+    external = twostage.write_table(external, f"{out_dir}/descriptors")
+    table, learned = twostage.leak_free_features(rows, external, list(EXTERNAL_DESCRIPTORS))
+    spark.createDataFrame([(json.dumps(learned),)], "learned string").coalesce(1).write.text(f"{out_dir}/learned")
+    return twostage.write_table(table, f"{out_dir}/features")
+
+
 def refresh_training_set(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Apply the assay exports to a stored training table, one UTC month of arrival after another.
 
