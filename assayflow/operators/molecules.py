@@ -168,22 +168,33 @@ def ligand_identity(spellings: DataFrame) -> DataFrame:
     each molecule's atom and bond arrays with Spark's higher-order functions:
     no shuffle and no Python.
     """
-    valid = spellings.where("valid")
-    initial = F.transform(
-        "atoms",
-        lambda a: F.xxhash64(
-            F.lit("atom"), a["element"], a["charge"], F.coalesce(a["isotope"], F.lit(-1)), a["h_count"],
-            a["degree"], a["ring_size"], a["chiral"],
-        ),
+    at = lambda array, i: F.element_at(array, i + 1)
+    # A hydrogen written as an atom of its own is one more hydrogen of its neighbour.
+    is_plain = lambda a, i: (
+        (a["element"] == "H") & (a["charge"] == 0) & a["isotope"].isNull() & (a["degree"] == 1)
+        & (at(F.col("atoms"), F.try_element_at(at(F.col("adjacency"), i), F.lit(1)))["element"] != "H")
     )
-    graph = valid.select("smiles", initial.alias("labels0"), F.col("adjacency").alias("nbrs"))
+    has_hydrogens = F.exists("atoms", lambda a: a["element"] == "H")
+    none = F.transform("atoms", lambda a: F.lit(False))
+    graph = spellings.where("valid").select("smiles", "atoms", "adjacency", F.when(has_hydrogens, F.transform("atoms", is_plain)).otherwise(none).alias("plain"))
+    heavy = F.transform("adjacency", lambda near: F.filter(near, lambda j: ~at(F.col("plain"), j)))
+    graph = graph.select("smiles", "atoms", "adjacency", "plain", F.when(has_hydrogens, heavy).otherwise(F.col("adjacency")).alias("nbrs"))
+
+    def first_label(a, i):
+        folded = F.size(at(F.col("adjacency"), i)) - F.size(at(F.col("nbrs"), i))
+        label = F.xxhash64(
+            F.lit("atom"), a["element"], a["charge"], F.coalesce(a["isotope"], F.lit(-1)), a["h_count"] + folded,
+            a["degree"] - folded, a["ring_size"], a["chiral"],
+        )
+        return F.when(at(F.col("plain"), i), F.lit(0).cast("long")).otherwise(label)
+
+    graph = graph.select("smiles", "plain", "nbrs", F.transform("atoms", first_label).alias("labels0"))
 
     def refine(labels):
         return F.transform(
             labels,
-            lambda label, i: F.xxhash64(
-                label, F.sort_array(F.transform(F.element_at("nbrs", i + 1), lambda j: F.element_at(labels, j + 1)))
-            ),
+            lambda label, i: F.when(at(F.col("plain"), i), label).otherwise(
+                F.xxhash64(label, F.sort_array(F.transform(at(F.col("nbrs"), i), lambda j: at(labels, j))))),
         )
 
     def step(state, _):
@@ -194,9 +205,10 @@ def ligand_identity(spellings: DataFrame) -> DataFrame:
 
     start = F.struct(F.col("labels0").alias("labels"), F.lit(-1).alias("k"), F.lit(False).alias("stop"))
     final = F.aggregate(F.sequence(F.lit(0), F.size("labels0")), start, step)["labels"]
-    text = F.concat_ws(",", F.transform(F.sort_array(final), lambda v: v.cast("string")))
-    key = F.sha2(F.concat(text, F.lit("#"), F.size("labels0").cast("string")), 256)
-    return graph.select("smiles", F.concat(F.lit("LIG"), F.substring(key, 1, 32)).alias("LigandID"))
+    kept = graph.select("smiles", F.filter(final, lambda _, i: ~at(F.col("plain"), i)).alias("labels"))
+    text = F.concat_ws(",", F.transform(F.sort_array("labels"), lambda v: v.cast("string")))
+    key = F.sha2(F.concat(text, F.lit("#"), F.size("labels").cast("string")), 256)
+    return kept.select("smiles", F.concat(F.lit("LIG"), F.substring(key, 1, 32)).alias("LigandID"))
 
 
 def _keys_of(rows: DataFrame) -> DataFrame:
