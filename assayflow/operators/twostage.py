@@ -28,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -397,12 +398,16 @@ class TwoStageFit:
             seq = seq.select("sequence", x.alias("x"))
         return predict_column(seq, "x", m["model_b"], "pred_residual_mutation").select("sequence", "pred_residual_mutation")
 
-    def transform(self, prepared: DataFrame, features: DataFrame) -> DataFrame:
-        """Score collapsed rows: both parts per dimension, then joined back to rows."""
+    def require_length(self, prepared: DataFrame) -> None:
+        """Fail unless all sequences are as long as the model's reference."""
         lengths = prepared.select(F.length(normalize_sequence("site_sequence")).alias("L")).distinct().collect()
         wrong = [r["L"] for r in lengths if r["L"] != len(self.meta["reference"])]
         if wrong:
             raise ValueError(f"sequence lengths {wrong} differ from the model's reference length {len(self.meta['reference'])}")
+
+    def transform(self, prepared: DataFrame, features: DataFrame) -> DataFrame:
+        """Score collapsed rows: both parts per dimension, then joined back to rows."""
+        self.require_length(prepared)
         a = self.score_ligands(prepared, features)
         b = self.score_sequences(prepared)
         rows = prepared.withColumn("sequence", normalize_sequence("site_sequence"))
@@ -549,20 +554,43 @@ def save_ensemble(spark: SparkSession, members: dict[str, TwoStageFit], weights:
     spark.createDataFrame(rows, "model string, weight double, fitted string").coalesce(1).write.parquet(f"{path}/members")
 
 
-def score_ensemble(spark: SparkSession, path: str, prepared: DataFrame, features: DataFrame) -> DataFrame:
-    """SMILES, ActiveSiteSeq, LigandID, y_test and the members' weighted sum ``y_pred``, which
-    is NULL where a member has no prediction. ``features`` holds the descriptors of all members."""
-    members = spark.read.parquet(f"{path}/members").collect()
-    parts = [
-        TwoStageFit(json.loads(m["fitted"])).transform(prepared, features).withColumn("part", F.lit(m["weight"]) * F.col("y_pred"))
-        for m in members
-    ]
-    keys = ["SMILES", "ActiveSiteSeq", "LigandID"]
-    return reduce(DataFrame.unionByName, parts).groupBy(keys).agg(
-        F.first("y_test").alias("y_test"), F.when(F.count("part") == len(members), F.sum("part")).alias("y_pred")
+def load_ensemble(spark: SparkSession, path: str) -> list[tuple[str, float, TwoStageFit]]:
+    """Name, weight and model of every member of a saved ensemble, by name."""
+    try:
+        rows = spark.read.parquet(f"{path.rstrip('/')}/members").collect()
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no saved ensemble at {path}") from exc
+    return [(r["model"], r["weight"], TwoStageFit(json.loads(r["fitted"]))) for r in sorted(rows, key=lambda r: r["model"])]
+
+
+def member_parts(fits: list[TwoStageFit], prepared: DataFrame, features: DataFrame) -> DataFrame:
+    """``prepared`` with both parts of every model's prediction, ``a_<i>`` and ``b_<i>``.
+
+    The models' scores are put side by side per molecule and per sequence, so the rows are
+    joined twice, however many models there are.
+    """
+    if any(len(f.meta["reference"]) != len(fits[0].meta["reference"]) for f in fits):
+        raise ValueError("the models were trained on sequences of different lengths")
+    fits[0].require_length(prepared)
+    ligands = [f.score_ligands(prepared, features).withColumnRenamed("pred_baseline_ligand", f"a_{i}") for i, f in enumerate(fits)]
+    sequences = [f.score_sequences(prepared).withColumnRenamed("pred_residual_mutation", f"b_{i}") for i, f in enumerate(fits)]
+    return (
+        prepared.withColumn("sequence", normalize_sequence("site_sequence"))
+        .join(reduce(lambda x, y: x.join(y, "LigandID"), ligands), "LigandID")
+        .join(reduce(lambda x, y: x.join(y, "sequence"), sequences), "sequence")
     )
 
 
+def score_ensemble(members: list[tuple[str, float, TwoStageFit]], prepared: DataFrame, features: DataFrame) -> DataFrame:
+    """SMILES, ActiveSiteSeq, LigandID, y_test, a column per member with its prediction and their weighted
+    sum ``y_pred``. ``features`` holds the descriptors of all members."""
+    parts = [F.col(f"a_{i}") + F.col(f"b_{i}") for i in range(len(members))]
+    blend = reduce(lambda x, y: x + y, [F.lit(weight) * part for (_, weight, _), part in zip(members, parts)])
+    return member_parts([fitted for _, _, fitted in members], prepared, features).select(
+        F.col("ligand_smiles").alias("SMILES"), F.col("site_sequence").alias("ActiveSiteSeq"), "LigandID",
+        F.col("binding_affinity").alias("y_test"), *[part.alias(name) for (name, _, _), part in zip(members, parts)], blend.alias("y_pred"))
+
+
 # ------------------------------------------------------------------ report
 
 

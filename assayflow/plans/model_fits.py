@@ -6,12 +6,14 @@ predictions (or the stage's table) read back from storage."""
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.functions.text import normalize_sequence, utc
-from assayflow.operators import molecules, screening, training_store, twostage
+from assayflow.functions.text import is_finite, normalize_sequence, utc
+from assayflow.operators import backtest, ensemble, molecules, screening, splits, training_store, twostage
 from assayflow.operators.cleaning import repair_nanomolar
 from assayflow.plans.assay_tables import assays
 from assayflow.plans.model_tables import top_descriptors
@@ -188,18 +190,76 @@ def screen_unmeasured_pairs(spark: SparkSession, data_dir: str, model_dir: str,
     return twostage.write_table(best, f"{out_dir}/candidates")
 
 
+def backtest_by_month(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Errors, by month of measurement, of a model that knows only what was loaded before ``cutoff``."""
+    out_dir = scratch_path(spark, "backtest")
+    rows = repair_nanomolar(assays(spark, data_dir)).drop("original_affinity", "was_nanomolar")
+    fitted, train = backtest.fit_known(rows, cutoff, out_dir)
+    fitted.save(spark, out_dir)
+    scored = backtest.score_later(fitted, train, rows, cutoff, out_dir)
+    return backtest.errors_by_month(scored, train.agg(F.avg("binding_affinity")).first()[0])
+
+
+#: Members of an ensemble, by the names that prediction files use, and their learners.
+MEMBERS = {"xgb": "depthwise", "lgbm": "leafwise", "catboost": "symmetric", "random_forest": "forest", "mlp": "mlp"}
+
+
+def train_members(spark: SparkSession, data_dir: str, out_dir: str, members: dict[str, str] | None = None) -> DataFrame:
+    """Fit every member on the same molecules and score the same held-out ones, for tuning blends.
+
+    A share of the molecules that are not held out for testing is held out as 'valid'.
+    Members see neither. Models are saved in ``out_dir``/<member>, their predictions of
+    'valid' and 'test' rows in ``out_dir``/predictions.
+    """
+    prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared", repair=True)
+    open_ligands = prepared.where("split = 'train'").select("LigandID").distinct()
+    valid = splits.flag_smallest(open_ligands, ["LigandID"], splits.share_of(twostage.VALID_SHARE), twostage.SEED, "member_valid", "_valid")
+    dealt = prepared.join(valid, "LigandID", "left").withColumn("split", F.when(F.col("_valid"), "valid").otherwise(F.col("split"))).drop("_valid")
+    # Written once, so that a row keeps its number for every member.
+    dealt = twostage.write_table(dealt.withColumn("row_id", F.monotonically_increasing_id()), f"{out_dir}/rows")
+    features = twostage.write_table(twostage.panel_descriptors(dealt), f"{out_dir}/ligand_descriptors")
+    train, held_out = dealt.where("split = 'train'"), dealt.where((F.col("split") != "train") & is_finite("binding_affinity"))
+    fits = {}
+    for name, learner in (members or MEMBERS).items():
+        fits[name] = twostage.fit_two_stage(train, features, learner)
+        fits[name].save(spark, f"{out_dir}/{name}")
+    parts = [F.struct(F.lit(name).alias("model"), F.col(f"a_{i}").alias("a"), F.col(f"b_{i}").alias("b")) for i, name in enumerate(fits)]
+    scored = twostage.member_parts(list(fits.values()), held_out, features).select("*", F.explode(F.array(*parts)).alias("p"))
+    return twostage.write_table(scored.select(
+        "row_id", "p.model", F.col("ligand_smiles").alias("SMILES"), F.col("site_sequence").alias("ActiveSiteSeq"), "LigandID",
+        F.col("binding_affinity").alias("y_test"), (F.col("p.a") + F.col("p.b")).alias("y_pred"),
+        F.col("p.a").alias("pred_baseline_ligand"), F.col("p.b").alias("pred_residual_mutation"), "split"), f"{out_dir}/predictions")
+
+
+def trainer_member_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of all five trainers for the same held-out rows, as prediction files hold them."""
+    return train_members(spark, data_dir, scratch_path(spark, "members"))
+
+
+def train_ensemble(spark: SparkSession, data_dir: str, out_dir: str, members: dict[str, str] | None = None) -> dict[str, float]:
+    """Train the members, choose their weights on 'valid' rows and save all as one ensemble; returns the weights."""
+    members = members or MEMBERS
+    preds = train_members(spark, data_dir, f"{out_dir}/training", members)
+    names = sorted(members)
+    weights = dict(zip(names, ensemble.search_weights(spark, ensemble.wide_rows(preds, names, "valid"), names)))
+    twostage.save_ensemble(spark, {n: twostage.TwoStageFit.load(spark, f"{out_dir}/training/{n}") for n in names}, weights, out_dir)
+    return weights
+
+
 def combine_models(spark: SparkSession, weights: dict[str, float], out_dir: str) -> None:
     """Save one ensemble of trained models; ``weights`` maps their folders to their weights."""
     twostage.save_ensemble(spark, {d: twostage.TwoStageFit.load(spark, d) for d in weights}, weights, out_dir)
 
 
 def score_rows_with_ensemble(spark: SparkSession, data_dir: str, ensemble_dir: str) -> DataFrame:
-    """Score every collapsed assay row with a saved ensemble."""
+    """Score every collapsed assay row with a saved ensemble: each member's prediction and their weighted sum."""
+    members = twostage.load_ensemble(spark, ensemble_dir)
     out_dir = scratch_path(spark, "ensemble_scores")
     rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)).drop("split"), f"{out_dir}/rows")
-    features = ligand_features(spark, data_dir, rows, "panel").unionByName(ligand_features(spark, data_dir, rows, "external"))
+    sources = sorted({fitted.meta.get("feature_source", "panel") for _, _, fitted in members})
+    features = reduce(DataFrame.unionByName, [ligand_features(spark, data_dir, rows, s) for s in sources])
     features = twostage.write_table(features, f"{out_dir}/descriptors")
-    return twostage.write_table(twostage.score_ensemble(spark, ensemble_dir, rows, features), f"{out_dir}/predictions")
+    return twostage.write_table(twostage.score_ensemble(members, rows, features), f"{out_dir}/predictions")
 
 
 def train_from_tuning_file(spark: SparkSession, data_dir: str, file_name: str, out_dir: str | None = None) -> DataFrame:
