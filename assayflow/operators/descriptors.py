@@ -15,6 +15,8 @@ the tables below; they are not a bit-for-bit copy of any chemistry toolkit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from assayflow.operators.molecules import bonds as bond_table
 from assayflow.operators.molecules import ligand_identity, molecular_weight
 from assayflow.session import cut_lineage
 
+FINGERPRINT_BITS = 2048
 PANEL = ("MolWt", "MolLogP", "NumHDonors", "NumHAcceptors", "TPSA", "NumRotatableBonds")
 
 # Ertl et al. (2000) polar surface contributions of nitrogen and oxygen types.
@@ -242,7 +245,7 @@ def panel_long(panel: DataFrame) -> DataFrame:
     ).select("smiles", "d.descriptor", "d.value")
 
 
-def circular_fingerprint(spellings: DataFrame, radius: int = 2, n_bits: int = 2048) -> DataFrame:
+def circular_fingerprint(spellings: DataFrame, radius: int = 2, n_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """Folded Morgan fingerprint: smiles, sorted distinct set bits (0..n_bits-1).
 
     Round 0 labels each atom by element, heavy degree, hydrogens, charge,
@@ -277,6 +280,21 @@ def circular_fingerprint(spellings: DataFrame, radius: int = 2, n_bits: int = 20
     ).select("smiles", "bits", F.size("bits").alias("n_bits_set"))
 
 
+def requested_bits(names: Iterable[str], n_bits: int = FINGERPRINT_BITS) -> list[int]:
+    """Bits that the names ``fp_<bit>`` ask for; a name that is neither one of these nor in the panel is an error."""
+    bits = {f"fp_{bit}": bit for bit in range(n_bits)}
+    unknown = [n for n in names if n not in bits and n not in PANEL]
+    if unknown:
+        raise ValueError(f"no way to compute these descriptors: {', '.join(unknown)}")
+    return [bits[n] for n in names if n in bits]
+
+
+def fingerprint_long(spellings: DataFrame, bits: list[int]) -> DataFrame:
+    """smiles, descriptor (``fp_<bit>``) and value (1 if set, else 0) for the chosen bits."""
+    values = [F.struct(F.lit(f"fp_{bit}").alias("descriptor"), F.array_contains("bits", bit).cast("double").alias("value")) for bit in bits]
+    return circular_fingerprint(spellings).select("smiles", F.explode(F.array(*values)).alias("d")).select("smiles", "d.descriptor", "d.value")
+
+
 def panel_per_ligand(spellings: DataFrame) -> DataFrame:
     """The six descriptors of every molecule, with its smallest spelling and how many it has.
 

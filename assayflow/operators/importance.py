@@ -107,6 +107,12 @@ def top_descriptors(kept: DataFrame, files: DataFrame, top_n: int = TOP_N) -> Da
     return ranked.select("file_name", "rank", "feature")
 
 
+def leading_ligand_features(kept: DataFrame, top_n: int = TOP_N) -> list[str]:
+    """Names of the ``top_n`` best rows that are not about the protein, best first, each once."""
+    top = kept.where(~F.col("feature").startswith(PROTEIN_PREFIX)).orderBy(F.desc("mean_abs_shap"), "feature").limit(top_n)
+    return list(dict.fromkeys(r["feature"] for r in top.collect()))
+
+
 def split_importance_families(kept: DataFrame) -> DataFrame:
     """Each file's kept rows split into ligand and protein families, ranked within each."""
     fam = kept.withColumn("family", family())

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable
 from dataclasses import asdict
 from functools import reduce
 
@@ -87,16 +88,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def panel_descriptors(prepared: DataFrame) -> DataFrame:
-    """LigandID, descriptor, value from the six-descriptor panel of each
-    molecule's smallest spelling."""
+def panel_descriptors(prepared: DataFrame, names: Iterable[str] = descriptors.PANEL) -> DataFrame:
+    """LigandID, descriptor, value of every molecule, computed from its smallest spelling.
+
+    ``names`` are descriptors of the panel or fingerprint bits (``fp_<bit>``). Only what they
+    ask for is computed; any other name is an error.
+    """
+    names = list(names)
+    bits = descriptors.requested_bits(names)
     spellings = molecules.describe_spellings(prepared.select("ligand_smiles").distinct())
-    panel = descriptors.descriptor_panel(spellings)
-    ids = molecules.ligand_identity(spellings)
-    first = ids.groupBy("LigandID").agg(F.min("smiles").alias("smiles"))
-    return descriptors.panel_long(panel.join(first, "smiles")).join(first, "smiles").select(
-        "LigandID", "descriptor", "value"
-    )
+    first = cut_lineage(molecules.ligand_identity(spellings).groupBy("LigandID").agg(F.min("smiles").alias("smiles")))
+    chosen = spellings.join(first, "smiles", "left_semi")
+    parts = []
+    if len(bits) < len(names):
+        parts.append(descriptors.panel_long(descriptors.descriptor_panel(chosen)).where(F.col("descriptor").isin(names)))
+    if bits:
+        parts.append(descriptors.fingerprint_long(chosen, bits))
+    return reduce(DataFrame.unionByName, parts).join(first, "smiles").select("LigandID", "descriptor", "value")
 
 
 def external_descriptors(descriptor_values: DataFrame) -> DataFrame:
@@ -617,6 +625,7 @@ def run_report(fitted: TwoStageFit, scored: DataFrame) -> dict:
     m = fitted.meta
     return {
         "learner": m["learner"],
+        "settings": m["params"],
         "reference_sequence": m["reference"],
         "descriptor_names": m["descriptor_names"],
         "stage_a_features": m["kept_a_names"],

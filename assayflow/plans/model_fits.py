@@ -6,18 +6,24 @@ predictions (or the stage's table) read back from storage."""
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions.text import is_finite, normalize_sequence, utc
 from assayflow.operators import backtest, ensemble, molecules, screening, splits, training_store, twostage
 from assayflow.operators.cleaning import repair_nanomolar
+from assayflow.operators.descriptors import PANEL
+from assayflow.operators.importance import leading_ligand_features
+from assayflow.operators.tuning import trainer_params
 from assayflow.plans.assay_tables import assays
-from assayflow.plans.model_tables import top_descriptors
 from assayflow.session import scratch_path
+from assayflow.sources.importance import load_importance, read_importance
+from assayflow.sources.settings import resolve
 from assayflow.sources.tables import read_table
 
 
@@ -73,36 +79,75 @@ def refresh_training_set(spark: SparkSession, data_dir: str, store: str | None =
     return training_store.current(spark, store)
 
 
-def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source: str) -> DataFrame:
-    """Ligand descriptors in long form: the molecule panel, or the external table."""
+def ligand_features(spark: SparkSession, data_dir: str, rows: DataFrame, source: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Ligand descriptors in long form: the molecule panel (or those of ``names``), or the external table."""
     if source == "external":
         return twostage.external_descriptors(read_table(spark, data_dir, "ligand_descriptor_values"))
-    return twostage.panel_descriptors(rows)
+    return twostage.panel_descriptors(rows, names or PANEL)
 
 
-def important_descriptors(spark: SparkSession, data_dir: str, file_name: str, features: DataFrame) -> list[str]:
-    """The top names of an importance file that ``features`` has, best first."""
-    top = top_descriptors(spark, data_dir).where(F.col("file_name") == file_name)
-    ranked = top.join(features.select(F.col("descriptor").alias("feature")).distinct(), "feature", "left_semi")
-    names = list(dict.fromkeys(r["feature"] for r in ranked.orderBy("rank").collect()))
+def model_features(spark: SparkSession, data_dir: str, rows: DataFrame, *fits: twostage.TwoStageFit) -> DataFrame:
+    """All descriptors that the fitted models ask for."""
+    names: dict[str, set] = {}
+    for fitted in fits:
+        names.setdefault(fitted.meta.get("feature_source", "panel"), set()).update(fitted.meta["descriptor_names"])
+    return reduce(DataFrame.unionByName, [ligand_features(spark, data_dir, rows, s, sorted(names[s])) for s in sorted(names)])
+
+
+def important_descriptors(spark: SparkSession, data_dir: str, file: str | None = None) -> list[str]:
+    """The best ligand features of an importance file, best first.
+
+    ``file`` is a name in ``importance_scores`` (by default the first) or a path to a CSV file.
+    A file that is missing or has no usable ligand feature is an error.
+    """
+    if file and "/" in file:
+        scores = read_importance(spark, file)
+    else:
+        scores = read_table(spark, data_dir, "importance_scores")
+        file = file or scores.agg(F.min("file_name")).first()[0]
+        scores = scores.where(F.col("file_name") == file)
+    names = leading_ligand_features(load_importance(scores))
     if not names:
-        raise ValueError(f"no top feature of {file_name!r} is a known descriptor")
+        raise ValueError(f"no ligand feature in importance file {file!r}")
     return names
 
 
+def tuned_settings(spark: SparkSession, data_dir: str, file: str | None = None, learner: str = "xgb") -> tuple[str, dict]:
+    """The trainer and its parameters that a tuning file asks for.
+
+    ``file`` is a name in ``learner_settings`` (by default the learner's first) or a path to
+    a JSON file of ``learner``. A missing or broken file gives the learner's defaults.
+    """
+    if file and "/" in file:
+        try:
+            found = [(learner, r["value"]) for r in spark.read.text(file, wholetext=True).collect()]
+        except AnalysisException:
+            found = []
+    else:
+        rows = read_table(spark, data_dir, "learner_settings")
+        rows = rows.where(F.col("file_name") == file) if file else rows.where(F.col("learner") == learner)
+        found = [(r["learner"], r["body"]) for r in rows.orderBy("file_name").limit(1).collect()]
+    learner, body = found[0] if found else (learner, None)
+    rounds, patience, params = resolve(learner, body)
+    return trainer_params(learner, rounds, patience, json.dumps(params))
+
+
 def train_two_stage(spark: SparkSession, data_dir: str, learner: str, out_dir: str | None = None,
                     feature_source: str = "panel", params: dict | None = None,
-                    importance_file: str | None = None) -> DataFrame:
+                    importance_file: str | None = None, descriptor_names: list[str] | None = None) -> DataFrame:
     """Repair nanomolar affinities, prepare, fit both stages with ``learner`` on the molecule panel (or the
     external descriptors), and write test predictions, the run report and the
-    model under ``out_dir``. ``importance_file`` names a file of ``importance_scores``
-    whose top descriptors are used instead of all."""
+    model under ``out_dir``. ``importance_file`` is an importance file
+    whose top descriptors and fingerprint bits are used instead of the panel."""
     out_dir = out_dir or scratch_path(spark, f"two_stage_{learner}")
     prepared = prepared_table(spark, data_dir, f"{out_dir}/prepared", repair=True)
+    names = important_descriptors(spark, data_dir, importance_file) if importance_file else descriptor_names
     features = twostage.write_table(
-        ligand_features(spark, data_dir, prepared, feature_source), f"{out_dir}/ligand_descriptors"
+        ligand_features(spark, data_dir, prepared, feature_source, names), f"{out_dir}/ligand_descriptors"
     )
-    names = important_descriptors(spark, data_dir, importance_file, features) if importance_file else None
+    known = {r[0] for r in features.select("descriptor").distinct().collect()}
+    if unknown := [n for n in names or () if n not in known]:
+        raise ValueError(f"no values of these descriptors: {', '.join(unknown)}")
     fitted = twostage.fit_two_stage(prepared, features, learner, params, names, feature_source=feature_source)
     scored = twostage.write_table(fitted.transform(prepared, features), f"{out_dir}/scored")
     report = twostage.run_report(fitted, scored)
@@ -172,7 +217,7 @@ def score_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "scored")
     rows = twostage.prepare_training_set(assays(spark, data_dir)).drop("split")
     rows = twostage.write_table(rows, f"{out_dir}/rows")
-    features = ligand_features(spark, data_dir, rows, fitted.meta.get("feature_source", "panel"))
+    features = model_features(spark, data_dir, rows, fitted)
     scored = fitted.transform(rows, features).select(*twostage.PREDICTION_COLUMNS)
     return twostage.write_table(scored, f"{out_dir}/predictions")
 
@@ -182,7 +227,7 @@ def screen_unmeasured_pairs(spark: SparkSession, data_dir: str, model_dir: str,
     fitted = twostage.TwoStageFit.load(spark, model_dir)
     out_dir = scratch_path(spark, "screening")
     rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)).drop("split"), f"{out_dir}/rows")
-    features = ligand_features(spark, data_dir, rows, fitted.meta.get("feature_source", "panel"))
+    features = model_features(spark, data_dir, rows, fitted)
     spelling = rows.groupBy("LigandID").agg(F.min("ligand_smiles").alias("spelling"))
     measured = rows.select("LigandID", normalize_sequence("site_sequence").alias("sequence"))
     best = screening.best_unmeasured(
@@ -256,23 +301,14 @@ def score_rows_with_ensemble(spark: SparkSession, data_dir: str, ensemble_dir: s
     members = twostage.load_ensemble(spark, ensemble_dir)
     out_dir = scratch_path(spark, "ensemble_scores")
     rows = twostage.write_table(twostage.prepare_training_set(assays(spark, data_dir)).drop("split"), f"{out_dir}/rows")
-    sources = sorted({fitted.meta.get("feature_source", "panel") for _, _, fitted in members})
-    features = reduce(DataFrame.unionByName, [ligand_features(spark, data_dir, rows, s) for s in sources])
-    features = twostage.write_table(features, f"{out_dir}/descriptors")
+    features = twostage.write_table(model_features(spark, data_dir, rows, *[f for _, _, f in members]), f"{out_dir}/descriptors")
     return twostage.write_table(twostage.score_ensemble(members, rows, features), f"{out_dir}/predictions")
 
 
-def train_from_tuning_file(spark: SparkSession, data_dir: str, file_name: str, out_dir: str | None = None) -> DataFrame:
-    """Train the two-stage model a tuning file describes (its learner, rounds,
-    patience and mapped parameters; built-in defaults when the file is broken)."""
-    from assayflow.operators.tuning import trainer_params
-    from assayflow.sources.settings import resolve_learner_settings
-
-    resolved = resolve_learner_settings(read_table(spark, data_dir, "learner_settings")).where(
-        F.col("file_name") == file_name
-    ).collect()
-    if not resolved:
-        raise ValueError(f"no tuning file named {file_name!r}")
-    r = resolved[0]
-    learner, params = trainer_params(r["learner"], r["n_rounds"], r["patience"], r["params_json"])
-    return train_two_stage(spark, data_dir, learner, out_dir, params=params)
+def train_from_project_files(spark: SparkSession, data_dir: str, importance_file: str | None = None,
+                             tuning_file: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Train the two-stage model that a project's files describe: descriptors and fingerprint bits chosen by an
+    importance file, learner, rounds, patience and parameters by a tuning file. Both can be names or paths."""
+    names = important_descriptors(spark, data_dir, importance_file)
+    learner, params = tuned_settings(spark, data_dir, tuning_file)
+    return train_two_stage(spark, data_dir, learner, out_dir, params=params, descriptor_names=names)

@@ -28,15 +28,15 @@ def test_model_does_not_depend_on_the_size_setting(spark, monkeypatch):
 
 
 def test_saved_ensemble_scores_rows_and_uses_important_descriptors(spark, tiny, tmp_path):
-    files = model_tables.top_descriptors(spark, tiny).where(F.col("feature").isin("MolWt", "TPSA", "MolLogP"))
-    name = files.orderBy("file_name").first()["file_name"]
+    name = "best.csv"
+    scores = [("TPSA", "0.5"), ("prot_pos1_hydro", "9"), ("fp_7", "0.75"), ("TPSA", "0.4"), ("MolWt", "n/a"), ("MolLogP", "0.5")]
+    (tmp_path / name).write_text("feature,mean_abs_shap\n" + "".join(f"{a},{b}\n" for a, b in scores))
     few = {"n_rounds": 5}
     dirs = [str(tmp_path / "a"), str(tmp_path / "b")]
-    model_fits.train_two_stage(spark, tiny, "depthwise", dirs[0], "panel", few, name)
+    model_fits.train_two_stage(spark, tiny, "depthwise", dirs[0], "panel", few, str(tmp_path / name))
     model_fits.train_two_stage(spark, tiny, "symmetric", dirs[1], "external", few)
     chosen = twostage.TwoStageFit.load(spark, dirs[0]).meta["descriptor_names"]
-    top = [r["feature"] for r in model_tables.top_descriptors(spark, tiny).where(F.col("file_name") == name).orderBy("rank").collect()]
-    assert chosen and chosen == [f for f in dict.fromkeys(top) if f in chosen]
+    assert chosen == ["fp_7", "MolLogP", "TPSA"]
 
     model_fits.combine_models(spark, dict(zip(dirs, (0.25, 0.75))), str(tmp_path / "both"))
     got = model_fits.score_rows_with_ensemble(spark, tiny, str(tmp_path / "both"))
