@@ -3,6 +3,7 @@
 import re
 
 from assayflow.operators import descriptors, molecules
+from assayflow.plans.molecule_tables import joint_features
 
 
 def _joins(df):
@@ -20,3 +21,11 @@ def test_panel_joins_only_the_fixed_table_of_polar_surfaces(spark):
     found = {r["smiles"]: r for r in panel.collect()}
     assert found["CC(=O)Nc1ccc(O)cc1"]["NumRotatableBonds"] == 2.0 and found["CC(=O)Nc1ccc(O)cc1"]["NumHDonors"] == 2.0
     assert found["CCCC#N"]["NumRotatableBonds"] == 1.0 and found["C"]["NumRotatableBonds"] == 0.0
+
+
+def test_joint_features_do_not_broadcast_molecules(spark):
+    rows = spark.sql("""SELECT * FROM VALUES ('m1', 'CCCC#N', 'AC', 5.0D), ('m2', 'C', 'AD', 6.0D)
+                        AS t(measurement_id, ligand_smiles, site_sequence, binding_affinity)""")
+    joint = joint_features(rows, _spellings(spark))
+    assert _joins(joint).count("SortMergeJoin") == 2
+    assert {r["measurement_id"]: r["n_features"] for r in joint.collect()} == {"m1": 2062, "m2": 2062}
