@@ -2,7 +2,7 @@
 
 import re
 
-from assayflow.operators import descriptors, molecules
+from assayflow.operators import descriptors, molecules, twostage
 from assayflow.plans.molecule_tables import joint_features
 
 
@@ -29,3 +29,13 @@ def test_joint_features_do_not_broadcast_molecules(spark):
     joint = joint_features(rows, _spellings(spark))
     assert _joins(joint).count("SortMergeJoin") == 2
     assert {r["measurement_id"]: r["n_features"] for r in joint.collect()} == {"m1": 2062, "m2": 2062}
+
+
+def test_trainers_do_not_broadcast_molecules(spark):
+    prepared = spark.sql("SELECT * FROM VALUES ('CCCC#N'), ('c1ccccc1O'), ('Oc1ccccc1') AS t(ligand_smiles)")
+    found = twostage.panel_descriptors(prepared)
+    assert _joins(found).count("BroadcastHashJoin") == 1
+    assert found.count() == 2 * len(descriptors.PANEL)
+    per_ligand = descriptors.panel_per_ligand(molecules.describe_spellings(prepared))
+    assert _joins(per_ligand).count("BroadcastHashJoin") == 1
+    assert {r["spelling"]: r["n_spellings"] for r in per_ligand.collect()} == {"CCCC#N": 1, "Oc1ccccc1": 2}
