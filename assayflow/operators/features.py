@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.text import normalize_sequence
+from assayflow.session import cut_lineage
 
 
 def weighted_values(collapsed: DataFrame, imputed: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def weighted_values(collapsed: DataFrame, imputed: DataFrame, deltas: DataFrame)
         .agg(F.sum("n").alias("w"))
         .withColumn("stage", F.lit("B"))
     )
-    return a.unionByName(b)
+    # Both selection and scaling read this table several times.
+    return cut_lineage(a.unionByName(b))
 
 
 def constant_feature_filter(collapsed: DataFrame, imputed: DataFrame, deltas: DataFrame) -> DataFrame:
