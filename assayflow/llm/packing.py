@@ -9,6 +9,7 @@ batch the pieces of one length together.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +30,19 @@ class WordCache:
     """Token ids of whole texts, from the remembered ids of their words.
 
     The tokenizer drops white space, ignores case and never joins characters across
-    white space, so a text's ids are those of its words in order. New words are encoded
-    together, divided by a sign that always has one id of its own. Texts in which Python
-    and the tokenizer may disagree on case, white space or composed characters, and those
-    that hold one of its control strings, are encoded as they are.
+    white space, so a text's ids are those of its words in order. Letters are not joined to
+    signs that follow them either, so a word and the same word before a comma are encoded
+    once. Texts in which Python and the tokenizer may disagree on case, white space or
+    composed characters, and those that hold one of its control strings, are encoded as they are.
     """
 
     #: Characters that are plain letters, signs or white space to both sides.
     SIMPLE = frozenset(map(chr, [*range(9, 14), *range(32, 127), *range(0xA1, 0x250)])) - {"İ", "\xa3", "\xad"}
     DIVIDER = "\xa3"
+    #: Signs that may follow a word; an apostrophe can belong to the letters after it.
+    SIGNS = "".join(c for c in string.punctuation if c != "'")
+    #: Words that are encoded as one text.
+    TOGETHER = 200
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -45,31 +50,76 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.control = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.divider = self._encode([self.DIVIDER])[0]
-        self.by_words = len(self.divider) == 1 and self._words_are_independent()
+        self.by_words = len(self.divider) == 1 and self._independent("One  two\nthree, x", ["one", "two", "three,", "x"])
+        self.last = self._last_ids() if self._independent("three, two?!", ["three", ",", "two", "?!"]) else None
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4") for e in found]
 
-    def _words_are_independent(self) -> bool:
-        whole, *parts = self._encode(["One  two\nthree, x", "one", "two", "three,", "x"])
-        return np.array_equal(whole, np.concatenate(parts))
+    def _independent(self, text: str, parts: list[str]) -> bool:
+        whole, *found = self._encode([text, *parts])
+        return np.array_equal(whole, np.concatenate(found))
+
+    def _last_ids(self) -> np.ndarray | None:
+        """Whether an id is the last one of a word, for models that mark their last ids."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        last = np.zeros(max(vocabulary.values()) + 1, bool)
+        last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return last
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        letters, signs, others = {}, set(), []
+        for w in words:
+            stem = w.rstrip(self.SIGNS)
+            if self.last is not None and stem.isalpha():
+                letters[w] = stem
+                signs.add(w[len(stem):])
+            else:
+                others.append(w)
+        stems = list(set(letters.values()).difference(self.known))
+        for start in range(0, len(stems), self.TOGETHER):
+            some = stems[start:start + self.TOGETHER]
+            ids = self._encode([" ".join(some)])[0]
+            ends = (np.flatnonzero(self.last[ids]) + 1) * ID_BYTES
+            if len(ends) == len(some):
+                data, begin = ids.tobytes(), 0
+                for w, end in zip(some, ends.tolist()):
+                    self.known[w] = data[begin:end]
+                    begin = end
+            else:
+                self._learn_divided(some)
+        self._learn_divided([*others, *(s for s in signs if s and s not in self.known)])
+        for w, stem in letters.items():
+            if len(stem) < len(w):
+                self.known[w] = self.known[stem] + self.known[w[len(stem):]]
+
+    def _learn_divided(self, words: list[str]) -> None:
+        """Encode words together, divided by a sign that always has one id of its own."""
+        for start in range(0, len(words), self.TOGETHER):
+            some = words[start:start + self.TOGETHER]
+            ids = self._encode([f" {self.DIVIDER} ".join(some)])[0]
+            pieces = np.split(ids, np.flatnonzero(ids == self.divider[0]))
+            for w, p in zip(some, [pieces[0], *(p[1:] for p in pieces[1:])], strict=True):
+                self.known[w] = p.tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
         out: list[bytes | None] = [None] * len(texts)
-        simple = lambda t: self.SIMPLE.issuperset(t) and not any(c in t.lower() for c in self.control)
-        words = {i: t.lower().split() for i, t in enumerate(texts) if self.by_words and simple(t)}
+        words = {}
+        for i, text in enumerate(texts):
+            if self.by_words and self.SIMPLE.issuperset(text):
+                lower = text.lower()
+                if not any(c in lower for c in self.control):
+                    words[i] = lower.split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(dict.fromkeys(w for ws in words.values() for w in ws if w not in self.known))
-        for start in range(0, len(new), 200):
-            some = new[start:start + 200]
-            ids = self._encode([f" {self.DIVIDER} ".join(some)])[0]
-            pieces = np.split(ids, np.flatnonzero(ids == self.divider[0]))
-            for w, p in zip(some, [pieces[0], *(p[1:] for p in pieces[1:])], strict=True):
-                self.known[w] = p.tobytes()
+        self._learn(set().union(*words.values()).difference(self.known))
         for i, ws in words.items():
             out[i] = b"".join(map(self.known.__getitem__, ws))
         rest = [i for i, x in enumerate(out) if x is None]

@@ -38,6 +38,18 @@ def test_word_cache_equals_the_tokenizer(tokenizers):
     assert cache.by_words and cache.encode(odd) == want and cache.encode(odd) == want
 
 
+def test_words_before_signs_are_encoded_once(tokenizers, monkeypatch):
+    with open(f"{tokenizers}/word_bpe_49k.json") as f:
+        cache = packing.WordCache(f.read())
+    text = "Harbour, harbour. (harbour harbour?! don't don't, x2, 'harbour' harbour's"
+    expected = cache._encode([text])[0].tobytes()
+    encode, seen = cache._encode, []
+    monkeypatch.setattr(cache, "_encode", lambda texts: seen.extend(texts) or encode(texts))
+    assert cache.encode([text]) == [expected]
+    assert " ".join(seen).split().count("harbour") == 1
+    assert not {"harbour,", "harbour.", "harbour?!"} & set(" ".join(seen).split())
+
+
 def test_control_strings_get_the_ids_of_an_untouched_tokenizer(tokenizers):
     from tokenizers import Tokenizer
 
