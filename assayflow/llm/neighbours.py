@@ -18,12 +18,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayflow.llm.streams import sorted_groups
 from assayflow.session import cut_lineage, ship_package
 
-#: Rows, and queries, of a bucket that are compared in one block.
-BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024
+#: Numbers in the vectors of a block's rows, and of its queries. Rows are sent once per block of
+#: queries and queries once per block of rows, so large blocks mean little traffic.
+BLOCK_NUMBERS = 1 << 21
+#: Cosines that a task holds at once.
+COSINES_AT_ONCE = 1 << 22
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -102,11 +106,13 @@ def _buckets(hashing: Hashing, all_probes: bool) -> Column:
 def _usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
     """Different ids and vectors that have a direction: all parts finite, not all of them zero.
 
-    Repeated rows go here, so that they take no places among a block's nearest rows.
+    Repeated rows go here, so that they take no places among a block's nearest rows. Single
+    precision is kept where a table has it: it takes half the room and is exact in double precision.
     """
+    single = getattr(vectors.select(vector).schema[0].dataType, "elementType", None) == T.FloatType()
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     return (
-        vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+        vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<float>" if single else "array<double>").alias("v"))
         .where(F.coalesce(F.forall("v", finite) & F.exists("v", lambda x: x != 0), F.lit(False)))
         .dropDuplicates(["id", "v"])
     )
@@ -120,18 +126,21 @@ def _best(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]
         is_query = block["is_query"].to_numpy()
         if is_query.all() or not is_query.any():
             continue
-        v = np.concatenate([c.flatten().to_numpy() for c in block["v"].chunks]).reshape(len(ids), -1)
+        v = np.concatenate([c.flatten().to_numpy() for c in block["v"].chunks]).reshape(len(ids), -1).astype(float)
         norm = np.linalg.norm(v, axis=1)
-        q, x, q_ids, x_ids = v[is_query], v[~is_query], ids[is_query], ids[~is_query]
-        q_norm, x_norm = norm[is_query], norm[~is_query]
-        near = (q / q_norm[:, None]) @ (x / x_norm[:, None]).T
-        near[q_ids[:, None] == x_ids[None, :]] = -np.inf
-        # Rows about as near as the k-th are scored again, each pair by itself, so that
-        # equal vectors get equal scores.
-        cut = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(q), -2.0)
-        a, b = np.nonzero(near >= np.maximum(cut, -2.0)[:, None] - 1e-9)
-        score = np.concatenate([(q[a[i:i + 65536]] * x[b[i:i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)])
-        waiting.append(_first(np.rec.fromarrays([q_ids[a], x_ids[b], score / (q_norm[a] * x_norm[b])], names="q,x,s"), k))
+        x, x_ids, x_norm = v[~is_query], ids[~is_query], norm[~is_query]
+        unit = (x / x_norm[:, None]).T
+        asked, size = np.flatnonzero(is_query), max(1, COSINES_AT_ONCE // len(x))
+        for some in (asked[i:i + size] for i in range(0, len(asked), size)):
+            q, q_ids, q_norm = v[some], ids[some], norm[some]
+            near = (q / q_norm[:, None]) @ unit
+            near[q_ids[:, None] == x_ids[None, :]] = -np.inf
+            # Rows about as near as the k-th are scored again, each pair by itself, so that
+            # equal vectors get equal scores.
+            cut = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(q), -2.0)
+            a, b = np.nonzero(near >= np.maximum(cut, -2.0)[:, None] - 1e-9)
+            score = np.concatenate([(q[a[i:i + 65536]] * x[b[i:i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)])
+            waiting.append(_first(np.rec.fromarrays([q_ids[a], x_ids[b], score / (q_norm[a] * x_norm[b])], names="q,x,s"), k))
         if sum(map(len, waiting)) > 200_000:
             yield _rows(_first(np.concatenate(waiting), k))
             waiting = []
@@ -155,19 +164,23 @@ def _rows(found: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[c])) for c in "qxs"], ["query_id", "vec_id", "score"])
 
 
-def _compare(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Nearest rows of queries with the same ``bucket``, block by block."""
+def _deal(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Rows and queries of the same ``bucket``, with the ``key`` of each block that they are compared in."""
     # One row per bucket: their number depends on the hashing, not on the data.
-    count = lambda df, name, size: df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    blocks = count(rows, "row_blocks", BLOCK_ROWS).join(count(queries, "query_blocks", BLOCK_QUERIES), "bucket")
+    count = lambda df, name: df.groupBy("bucket").agg(F.ceil(F.sum(F.size("v")) / BLOCK_NUMBERS).cast("int").alias(name))
+    blocks = F.broadcast(count(rows, "row_blocks").join(count(queries, "query_blocks"), "bucket"))
     part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     r = rows.join(blocks, "bucket").withColumn("r", part("row_blocks")).withColumn("q", every("query_blocks"))
     q = queries.join(blocks, "bucket").withColumn("q", part("query_blocks")).withColumn("r", every("row_blocks"))
     shape = lambda df, is_query: df.select(F.xxhash64("bucket", "r", "q").alias("key"), "id", "v", F.lit(is_query).alias("is_query"))
+    return shape(r, False).union(shape(q, True))
+
+
+def _compare(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Nearest rows of queries with the same ``bucket``, block by block."""
     return (
-        shape(r, False).union(shape(q, True))
-        .repartition("key").sortWithinPartitions("key")
+        _deal(rows, queries).repartition("key").sortWithinPartitions("key")
         .mapInArrow(lambda batches: _best(batches, k), FOUND)
     )
 

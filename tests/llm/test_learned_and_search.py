@@ -101,6 +101,18 @@ def test_repeated_vectors_take_no_places(spark):
         assert found[found["query_id"] == q].sort_values("rank")["vec_id"].tolist() == np.argsort(-near)[:5].tolist()
 
 
+def test_rows_are_sent_once_to_many_queries(spark, monkeypatch):
+    vector = F.array(F.sin("id").cast("float"), F.cos("id").cast("float")).alias("v")
+    rows = spark.range(6000).select("id", vector, F.lit(1).cast("long").alias("bucket"))
+    assert neighbours._deal(rows, rows).count() == 12000
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 4000)
+    dealt = neighbours._deal(rows, rows)
+    assert dealt.count() == 6000 * 3 * 2 and dealt.select("key").distinct().count() == 9
+    best = neighbours._compare(rows, rows, 1).groupBy("query_id").agg(F.max_by("vec_id", "score").alias("vec_id"))
+    # Steps of 710 are almost whole turns.
+    assert best.where("abs(vec_id - query_id) % 710 != 0").count() == 0 and best.count() == 6000
+
+
 def test_search_equals_scoring_every_document(spark, monkeypatch):
     r = random.Random(2)
     texts = [" ".join(r.choices("abcdefghijklmnopqrstuvwxyz", [1 / i for i in range(1, 27)], k=r.randint(1, 30))) for _ in range(500)]
