@@ -1,6 +1,7 @@
 """Tree, forest and neural learners on small numpy problems, and TreeSHAP."""
 
 import itertools
+import tracemalloc
 from math import factorial
 
 import numpy as np
@@ -131,3 +132,17 @@ def test_tree_shap_is_additive_and_equals_subset_enumeration():
     assert np.allclose(brute, fast)
     unused = [f for f in range(m) if f not in {g for t in model["trees"] for g in t["feature"]}]
     assert np.all(phi[:, unused] == 0)
+
+
+def test_histograms_of_many_units_take_bounded_memory():
+    bins = np.random.default_rng(0).integers(0, 16, (1_000_000, 12)).astype(np.int32)
+    ones = np.ones(len(bins))
+    source = ArrayHistograms(bins, 16)
+    source.reset(ones, ones, ones)
+    tracemalloc.start()
+    counts = source.histograms([0])[2][0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all((counts[j] == np.bincount(bins[:, j], minlength=16)).all() for j in range(12))
+    # An index and a weight for every value would take 192 MB.
+    assert peak < 150e6
