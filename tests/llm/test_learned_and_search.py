@@ -146,6 +146,20 @@ def test_block_bounds_lose_no_result():
     assert np.allclose(scores, np.sort(every)[::-1][:5]) and np.allclose(every[ids], scores)
 
 
+def test_long_queries_scored_together_find_the_same(spark, monkeypatch):
+    r = random.Random(3)
+    texts = [" ".join(f"w{int(r.paretovariate(0.5)) % 3000}" for _ in range(r.randint(1, 150))) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts + texts[:40]), (339, "w1 w2"), (340, None)], "doc_id long, text string").coalesce(2)
+    queries = docs.where("doc_id % 5 = 0")
+    monkeypatch.setattr(search, "LONG_QUERY", 10**6)
+    one_by_one = search.search(docs, queries, 6).orderBy("query_id", "rank").collect()
+    for name, value in dict(LONG_QUERY=3, SHARD_DOCS=150, INDEX_DOCS=40, GROUP_QUERIES=30, TOGETHER_QUERIES=7, RARE_QUERIES=3, EXACT_DOCS=5).items():
+        monkeypatch.setattr(search, name, value)
+    together = search.search(docs, queries, 6).orderBy("query_id", "rank").collect()
+    assert [tuple(x)[:3] for x in together] == [tuple(x)[:3] for x in one_by_one]
+    assert np.allclose([x["score"] for x in together], [x["score"] for x in one_by_one], rtol=1e-12)
+
+
 def _groups(ids, fp, bits):
     root = list(range(len(fp)))
     for i, j in itertools.combinations(range(len(fp)), 2):
